@@ -232,3 +232,14 @@ FROM inventory
 WHERE received_at IS NOT NULL AND last_day IS NOT NULL
   AND date_diff('day', last_day, CAST(received_at AS DATE)) > 6"""
 )
+
+# Alerted days: positive training rows with their earliest anchor day.
+MAINTENANCE_ALERTS = _with(
+    FEATURE_CTES,
+    """SELECT c.timeid, c.aircraftid,
+              (SELECT min(a.timeid) FROM anchors a WHERE a.aircraftid = c.aircraftid
+                 AND a.timeid BETWEEN c.timeid AND c.timeid + 6) AS event_day
+       FROM complete c
+       WHERE EXISTS (SELECT 1 FROM anchors a WHERE a.aircraftid = c.aircraftid
+                       AND a.timeid BETWEEN c.timeid AND c.timeid + 6)""",
+)
