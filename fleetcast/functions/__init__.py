@@ -5,6 +5,7 @@ from fleetcast.functions.parsing import (
     file_name,
     parse_day,
     parse_number,
+    parse_trimmed_number,
     sensor_line_fields,
 )
 from fleetcast.functions.verdict import verdict
@@ -14,6 +15,7 @@ __all__ = [
     "file_name",
     "parse_day",
     "parse_number",
+    "parse_trimmed_number",
     "sensor_line_fields",
     "verdict",
 ]

@@ -47,12 +47,16 @@ def parse_day(text: Column | str) -> Column:
     return F.when(text.rlike(DAY_PATTERN), F.try_to_date(text, "y-M-d"))
 
 
+def parse_trimmed_number(text: Column | str) -> Column:
+    """A finite decimal number written exactly, with no surrounding space, or NULL."""
+    text = _col(text)
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def parse_number(text: Column | str) -> Column:
     """A finite decimal number after trimming white space, or NULL."""
-    trimmed = F.regexp_replace(_col(text), EDGE_SPACE, "")
-    value = trimmed.try_cast("double")
-    finite = F.abs(value) < F.lit(float("inf"))
-    return F.when(trimmed.rlike(NUMBER_PATTERN) & finite, value)
+    return parse_trimmed_number(F.regexp_replace(_col(text), EDGE_SPACE, ""))
 
 
 def sensor_line_fields(line: Column | str) -> dict[str, Column]:

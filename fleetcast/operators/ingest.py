@@ -19,7 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.functions.parsing import aircraft_from_file_name, file_name, sensor_line_fields
+from fleetcast.functions.parsing import (
+    EDGE_SPACE,
+    aircraft_from_file_name,
+    file_name,
+    parse_day,
+    parse_trimmed_number,
+)
 
 QUARANTINE_REASONS = ("short_line", "bad_date", "bad_value")
 
@@ -28,24 +34,44 @@ def classify_sensor_lines(lines: DataFrame) -> DataFrame:
     """Add aircraftid, timeid, value and outcome to every sensor line.
 
     ``lines`` has file_path, line_no and line. timeid and value are only
-    meaningful for outcome 'reading'.
+    meaningful for outcome 'reading'. The projection is staged so that the
+    split, the day text and the trimmed value are each computed once per
+    line and then referenced.
     """
-    fields = sensor_line_fields("line")
+    split = lines.select(
+        "file_path", "line_no", "line", F.split("line", ";", -1).alias("_parts")
+    )
+    texts = split.select(
+        "file_path",
+        "line_no",
+        "line",
+        F.size("_parts").alias("_n_fields"),
+        F.substring_index(F.try_element_at("_parts", F.lit(1)), " ", 1).alias("_day_text"),
+        F.regexp_replace(F.try_element_at("_parts", F.lit(3)), EDGE_SPACE, "").alias("_value_text"),
+    )
+    parsed = texts.select(
+        "file_path",
+        "line_no",
+        "line",
+        "_n_fields",
+        parse_day("_day_text").alias("timeid"),
+        parse_trimmed_number("_value_text").alias("value"),
+    )
     outcome = (
         F.when(F.col("line_no") == 0, F.lit("header"))
         .when(F.col("line").isin("", "\r"), F.lit("blank"))
-        .when(fields["n_fields"] < 3, F.lit("short_line"))
-        .when(fields["timeid"].isNull(), F.lit("bad_date"))
-        .when(fields["value"].isNull(), F.lit("bad_value"))
+        .when(F.col("_n_fields") < 3, F.lit("short_line"))
+        .when(F.col("timeid").isNull(), F.lit("bad_date"))
+        .when(F.col("value").isNull(), F.lit("bad_value"))
         .otherwise(F.lit("reading"))
     )
-    return lines.select(
+    return parsed.select(
         "file_path",
         "line_no",
         "line",
         aircraft_from_file_name(file_name("file_path")).alias("aircraftid"),
-        fields["timeid"].alias("timeid"),
-        fields["value"].alias("value"),
+        "timeid",
+        "value",
         outcome.alias("outcome"),
     )
 

@@ -60,7 +60,7 @@ def tune(
     num_folds: int = NUM_FOLDS,
     fold_col: str | None = "fold",
     weight_col: str | None = "weight",
-    parallelism: int = 4,
+    parallelism: int = 9,
     seed: int = TREE_SEED,
 ) -> TunedModel:
     """Grid search over depth x minimum rows per node by k-fold CV.

@@ -26,7 +26,9 @@ from fleetcast.operators import ingest
 from fleetcast.operators import interruptions as intr
 from fleetcast.operators import labels
 from fleetcast.sources.store import TableStore, store_for
-from fleetcast.sources.tables import read_table
+from pyspark import StorageLevel
+
+from fleetcast.sources.tables import has_few_splits, read_table
 
 TRAINING_SET_SCHEMA = StructType(
     [
@@ -52,7 +54,21 @@ def sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.classify_sensor_lines(sensor_lines(spark, data_dir))
+    """Every sensor line with its outcome.
+
+    A table with many splits is parsed in the scan stage, with the filters
+    of later steps applied right there. A table in fewer splits than task
+    slots is spread round-robin first and kept parsed (memory, then disk):
+    filters on a persisted plan stay above it, so the parsing runs on all
+    slots instead of being pushed back into the few scan tasks. A lost
+    executor recomputes its share from the table.
+    """
+    lines = sensor_lines(spark, data_dir)
+    if has_few_splits(lines):
+        slots = spark.sparkContext.defaultParallelism
+        spread = ingest.classify_sensor_lines(lines.repartition(slots))
+        return spread.persist(StorageLevel.MEMORY_AND_DISK)
+    return ingest.classify_sensor_lines(lines)
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
