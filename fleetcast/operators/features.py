@@ -87,3 +87,16 @@ def features_for_keys(readings: DataFrame, kpis: DataFrame, keys: DataFrame) ->
     r = readings.join(wanted, list(KEY), "left_semi")
     k = kpis.join(wanted, list(KEY), "left_semi")
     return join_features(daily_sensor_avg(r), k)
+
+
+def daily_sensor_statistics(readings: DataFrame) -> DataFrame:
+    """Spread of the readings per aircraft-day: count, mean, min, max and
+    sample standard deviation (NULL for a single reading). All are partial
+    aggregates."""
+    return readings.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.avg("value").alias("mean_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.stddev_samp("value").alias("stddev_value"),
+    )

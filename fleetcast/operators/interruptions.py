@@ -59,3 +59,22 @@ def late_reports(
         .select("starttime", "aircraftregistration", "reported_at", lag.alias("lag_days"))
         .where(F.col("lag_days") >= min_lag_days)
     )
+
+
+def near_miss_registrations(events: DataFrame, known_aircraft: DataFrame) -> DataFrame:
+    """Registrations that match no known aircraft exactly but do once upper-
+    cased and trimmed, with the aircraft they mean and their report count.
+
+    The exact-match label join drops these reports; this shows how many.
+    """
+    known = known_aircraft.select("aircraftid").distinct()
+    typed = events.groupBy("aircraftregistration").agg(F.count(F.lit(1)).alias("n_reports"))
+    unmatched = typed.join(
+        known.withColumnRenamed("aircraftid", "aircraftregistration"),
+        "aircraftregistration",
+        "left_anti",
+    )
+    cleaned = unmatched.withColumn("aircraftid", F.upper(F.trim("aircraftregistration")))
+    return cleaned.join(known, "aircraftid", "inner").select(
+        "aircraftregistration", "aircraftid", "n_reports"
+    )

@@ -289,3 +289,16 @@ def resent_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.late_sensor_files(sensor_file_inventory(spark, data_dir))
+
+
+def sensor_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per aircraft-day spread of the readings, beside the mean."""
+    return feat.daily_sensor_statistics(readings(spark, data_dir))
+
+
+def interruption_registration_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose registration misses the fleet only by case or spaces."""
+    fleet = ingest.file_aircraft(sensor_lines(spark, data_dir)).select("aircraftid").unionByName(
+        read_table(spark, data_dir, "aircraft_utilization").select("aircraftid")
+    )
+    return intr.near_miss_registrations(reports(spark, data_dir), fleet)

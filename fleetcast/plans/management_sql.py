@@ -243,3 +243,23 @@ MAINTENANCE_ALERTS = _with(
        WHERE EXISTS (SELECT 1 FROM anchors a WHERE a.aircraftid = c.aircraftid
                        AND a.timeid BETWEEN c.timeid AND c.timeid + 6)""",
 )
+
+SENSOR_DAILY_STATISTICS = _with(
+    CLASSIFIED_LINES,
+    """SELECT timeid, aircraftid, count(*) AS n_readings, avg(value) AS mean_value,
+              min(value) AS min_value, max(value) AS max_value, stddev_samp(value) AS stddev_value
+       FROM readings GROUP BY timeid, aircraftid""",
+)
+
+INTERRUPTION_REGISTRATION_NORMALIZATION = """
+WITH fleet AS (
+  SELECT DISTINCT array_to_string(string_split(substr(fname, 1, greatest(length(fname) - 4, 0)), '-')[-2:], '-') AS aircraftid
+  FROM (SELECT DISTINCT string_split(file_path, '/')[-1] AS fname FROM sensor_lines)
+  UNION
+  SELECT aircraftid FROM aircraft_utilization WHERE aircraftid IS NOT NULL),
+typed AS (
+  SELECT aircraftregistration, count(*) AS n_reports FROM operation_interruption GROUP BY 1)
+SELECT t.aircraftregistration, upper(trim(t.aircraftregistration)) AS aircraftid, t.n_reports
+FROM typed t
+WHERE t.aircraftregistration NOT IN (SELECT aircraftid FROM fleet)
+  AND upper(trim(t.aircraftregistration)) IN (SELECT aircraftid FROM fleet)"""

@@ -39,6 +39,11 @@ CASES = {
     "sensor_file_inventory": (m.sensor_file_inventory, sql.SENSOR_FILE_INVENTORY),
     "resent_sensor_files": (m.resent_sensor_files, sql.RESENT_SENSOR_FILES),
     "late_sensor_files": (m.late_sensor_files, sql.LATE_SENSOR_FILES),
+    "sensor_daily_statistics": (m.sensor_daily_statistics, sql.SENSOR_DAILY_STATISTICS),
+    "interruption_registration_normalization": (
+        m.interruption_registration_normalization,
+        sql.INTERRUPTION_REGISTRATION_NORMALIZATION,
+    ),
 }
 
 
