@@ -6,7 +6,6 @@ from fleetcast.functions.parsing import (
     parse_day,
     parse_number,
     parse_trimmed_number,
-    sensor_line_fields,
 )
 from fleetcast.functions.verdict import verdict
 
@@ -16,6 +15,5 @@ __all__ = [
     "parse_day",
     "parse_number",
     "parse_trimmed_number",
-    "sensor_line_fields",
     "verdict",
 ]

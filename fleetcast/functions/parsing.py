@@ -57,19 +57,3 @@ def parse_trimmed_number(text: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """A finite decimal number after trimming white space, or NULL."""
     return parse_trimmed_number(F.regexp_replace(_col(text), EDGE_SPACE, ""))
-
-
-def sensor_line_fields(line: Column | str) -> dict[str, Column]:
-    """Fields of one ';'-separated sensor line.
-
-    Returns the number of fields, the reading day (field 0 up to its first
-    space) and the reading value (field 2). Fields after the third are ignored.
-    """
-    parts = F.split(_col(line), ";", -1)
-    day_text = F.substring_index(F.try_element_at(parts, F.lit(1)), " ", 1)
-    value_text = F.try_element_at(parts, F.lit(3))
-    return {
-        "n_fields": F.size(parts),
-        "timeid": parse_day(day_text),
-        "value": parse_number(value_text),
-    }
