@@ -193,3 +193,17 @@ def fit_save_reload_predict(
     model.save(fitted, model_path)
     reloaded = model.load(model_path)
     return model.predict(reloaded, df, keep=(*KEY, "label")).select(*KEY, "label", "prediction")
+
+
+def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned tree's importance of each feature, in training order.
+
+    Importances are the tree's gain-weighted split shares and sum to 1 when
+    the tree splits at all; the vector has one entry per feature.
+    """
+    tuned, _ = ensure_model(spark, data_dir)
+    importances = tuned.stages[-1].featureImportances.toArray()
+    rows = [
+        (i, name, float(importances[i])) for i, name in enumerate(model.feature_order(tuned))
+    ]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")
