@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast.llm import language_id, packing
 from fleetcast.llm.near_duplicates import near_duplicate_groups
 
 
@@ -21,3 +22,23 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document. A quarter of the documents, chosen
+    by a hash of the id, is held out of training to measure accuracy."""
+    docs = _table(spark, data_dir, "documents")
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4
+    model = language_id.fit(docs.where(fold != 2))
+    return docs.select("doc_id", (fold == 2).alias("held_out"), language_id.identify(docs, model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 2048 tokens, with a checksum of
+    each piece's token ids."""
+    pieces = packing.pack(_table(spark, data_dir, "documents"), packing.default_tokenizer(), length=2048)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
