@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm import language_id, packing
+from fleetcast.llm.chat import format_conversations
+from fleetcast.llm.licenses import scan_licenses
 from fleetcast.llm.near_duplicates import near_duplicate_groups
+from fleetcast.llm.quality import judge
+from fleetcast.llm.secrets import KINDS, scan_secrets, spans_text
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +46,31 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and the verdict of the line rules for every document."""
+    judged = judge(_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "quality.*").drop("cleaned")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of credentials and random-looking strings in every document, with
+    counts and a digest of the spans of known formats."""
+    scanned = scan_secrets(_table(spark, data_dir, "documents")).select("doc_id", "secrets")
+    known = F.filter("secrets", lambda s: s["rank"] < KINDS.index("entropy"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["rank"] == KINDS.index(kind))).cast("bigint")
+    return scanned.select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in KINDS[:3]],
+        F.sha2(spans_text(known), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"),
+    )
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation that begins no longer one, rendered as chat text."""
+    return format_conversations(_table(spark, data_dir, "conversations"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices and texts found in every document."""
+    return scan_licenses(_table(spark, data_dir, "documents"))
