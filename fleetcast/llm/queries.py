@@ -10,6 +10,7 @@ from fleetcast.llm.chat import format_conversations
 from fleetcast.llm.licenses import scan_licenses
 from fleetcast.llm.near_duplicates import near_duplicate_groups
 from fleetcast.llm.quality import judge
+from fleetcast.llm.repeated_passages import remove_repeated_passages
 from fleetcast.llm.secrets import KINDS, scan_secrets, spans_text
 
 
@@ -74,3 +75,14 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices and texts found in every document."""
     return scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur more
+    than once in the corpus."""
+    found = remove_repeated_passages(_table(spark, data_dir, "documents"), length=400)
+    sizes = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", sizes.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
