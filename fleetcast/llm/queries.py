@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm import language_id, packing
 from fleetcast.llm.chat import format_conversations
+from fleetcast.llm.decontamination import find_leaks
 from fleetcast.llm.licenses import scan_licenses
 from fleetcast.llm.near_duplicates import near_duplicate_groups
 from fleetcast.llm.quality import judge
 from fleetcast.llm.repeated_passages import remove_repeated_passages
 from fleetcast.llm.secrets import KINDS, scan_secrets, spans_text
+from fleetcast.llm.web_archive import look_up, read_records, write_archive
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +88,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", sizes.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item of which it holds a copy, edited or not."""
+    docs = _table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, _table(spark, data_dir, "benchmark"))
+    return docs.select("doc_id", F.inline(leaks))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC files, look each up in the capture index and read its
+    record back. The digest of a stored payload is taken from the bytes read."""
+    pages = _table(spark, data_dir, "pages")
+    records = read_records(look_up(write_archive(pages), pages.select("page_id", "url")))
+    return records.select(
+        "page_id", F.coalesce(F.octet_length("payload").cast("bigint"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "digest").alias("payload_digest"), "record_type", "refers_to",
+    )
