@@ -40,7 +40,7 @@ class WordCache(dict):
     PLAIN = re.compile(rf"[{LETTERS}!\"#$%&()*+,\-./0-9:;=?@\[\\\]^_`{{|}}~]*")
     RUNS = re.compile(rf"[{LETTERS}]+|[^{LETTERS}]+")
 
-    def __init__(self, tokenizer: Tokenizer, width: str, most: int = 400_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, width: str, most: int = 200_000) -> None:
         self.tokenizer, self.model, self.width, self.most = tokenizer, tokenizer.model, width, most
         self.runs: dict[str, bytes] = {}
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
