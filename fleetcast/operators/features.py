@@ -75,20 +75,6 @@ def feature_coverage(daily: DataFrame, kpis: DataFrame) -> DataFrame:
     )
 
 
-def features_for_keys(readings: DataFrame, kpis: DataFrame, keys: DataFrame) -> DataFrame:
-    """Features of the requested (timeid, aircraftid) pairs only.
-
-    Readings and KPIs are semi-joined to the requested keys before the
-    aggregation, so only the requested days are averaged and joined.
-    """
-    wanted = keys.select(*KEY).where(
-        F.col("timeid").isNotNull() & F.col("aircraftid").isNotNull()
-    ).distinct()
-    r = readings.join(wanted, list(KEY), "left_semi")
-    k = kpis.join(wanted, list(KEY), "left_semi")
-    return join_features(daily_sensor_avg(r), k)
-
-
 def daily_sensor_statistics(readings: DataFrame) -> DataFrame:
     """Spread of the readings per aircraft-day: count, mean, min, max and
     sample standard deviation (NULL for a single reading). All are partial

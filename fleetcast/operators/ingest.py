@@ -10,8 +10,9 @@ Every line of a sensor file is exactly one of:
 - quarantined, with reason ``short_line``, ``bad_date`` or ``bad_value``,
   checked in that order.
 
-Bad lines never abort the job. Classification is one projection over the
-lines, so it is evaluated in a single pass with no shuffle.
+Bad lines never abort the job. Rows that are equal in file_path and line_no are
+copies of one physical line and count once. They are removed after parsing, so
+the shuffle carries only what a job reads of a line, such as its day and value.
 """
 
 from __future__ import annotations
@@ -65,14 +66,17 @@ def classify_sensor_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("value").isNull(), F.lit("bad_value"))
         .otherwise(F.lit("reading"))
     )
-    return parsed.select(
+    once = parsed.select("file_path", "line_no", "line", "timeid", "value", outcome.alias("outcome")).dropDuplicates(
+        ["file_path", "line_no"]
+    )
+    return once.select(
         "file_path",
         "line_no",
         "line",
         aircraft_from_file_name(file_name("file_path")).alias("aircraftid"),
         "timeid",
         "value",
-        outcome.alias("outcome"),
+        "outcome",
     )
 
 

@@ -169,7 +169,7 @@ def area_under_pr_binned(
         )
     probs = [i / (num_bins - 1) for i in range(num_bins)]
     qs = scored.approxQuantile(score, probs, 1.0 / (2 * num_bins))
-    thresholds = sorted({float(lowest), *[q for q in qs if q >= lowest]})[:num_bins]
+    thresholds = sorted({float(lowest), *[q for q in qs if q >= lowest]})
     splits = [float("-inf"), *thresholds, float("inf")]
     binned = Bucketizer(
         splits=splits, inputCol=score, outputCol="_bin", handleInvalid="keep"

@@ -26,9 +26,7 @@ from fleetcast.operators import ingest
 from fleetcast.operators import interruptions as intr
 from fleetcast.operators import labels
 from fleetcast.sources.store import TableStore, store_for
-from pyspark import StorageLevel
-
-from fleetcast.sources.tables import has_few_splits, read_table
+from fleetcast.sources.tables import read_table
 
 TRAINING_SET_SCHEMA = StructType(
     [
@@ -54,25 +52,13 @@ def sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor line with its outcome.
-
-    A table with many splits is parsed in the scan stage, with the filters
-    of later steps applied right there. A table in fewer splits than task
-    slots is spread round-robin first and kept parsed (memory, then disk):
-    filters on a persisted plan stay above it, so the parsing runs on all
-    slots instead of being pushed back into the few scan tasks. A lost
-    executor recomputes its share from the table.
-    """
-    lines = sensor_lines(spark, data_dir)
-    if has_few_splits(lines):
-        slots = spark.sparkContext.defaultParallelism
-        spread = ingest.classify_sensor_lines(lines.repartition(slots))
-        return spread.persist(StorageLevel.MEMORY_AND_DISK)
-    return ingest.classify_sensor_lines(lines)
+    """Every sensor line with its outcome."""
+    return ingest.classify_sensor_lines(sensor_lines(spark, data_dir))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.sensor_readings(classified_lines(spark, data_dir))
+    """The stored readings, parsed first if these inputs have not been yet."""
+    return ingest.readings_from_ingest(ensure_ingest(spark, data_dir, store_for(spark, data_dir)))
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +74,8 @@ def nav_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = feat.daily_sensor_avg(readings(spark, data_dir))
-    return feat.join_features(daily, kpis(spark, data_dir))
+    """The stored aircraft-day features."""
+    return ensure_features(spark, data_dir, store_for(spark, data_dir))
 
 
 # ---------------------------------------------------------- stored steps
@@ -211,9 +197,8 @@ def same_day_labels_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full build: ingest, features, rejected rows, training set."""
+    """Features, rejected rows and training set anew, from the stored readings."""
     store = store_for(spark, data_dir)
-    run_ingest(spark, data_dir, store)
     run_features(spark, data_dir, store)
     return run_training_set(spark, data_dir, store, "training_set")
 

@@ -10,7 +10,7 @@ CLASSIFIED_LINES = r"""
 split_lines AS (
   SELECT file_path, line_no, line, string_split(line, ';') AS parts,
          string_split(file_path, '/')[-1] AS fname
-  FROM sensor_lines),
+  FROM (SELECT file_path, line_no, any_value(line) AS line FROM sensor_lines GROUP BY file_path, line_no)),
 parsed_lines AS (
   SELECT file_path, line_no, line, len(parts) AS n_fields,
          array_to_string(string_split(substr(fname, 1, greatest(length(fname) - 4, 0)), '-')[-2:], '-') AS aircraftid,

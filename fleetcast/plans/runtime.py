@@ -47,10 +47,10 @@ def with_status(requests: DataFrame, complete: DataFrame) -> DataFrame:
 
 
 def _request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests with status, averaging only the requested aircraft-days."""
+    """Requests with status, looked up in the stored daily features."""
     requests = parsed_requests(read_table(spark, data_dir, "scoring_requests"))
     wanted = requests.where("_valid").select(*KEY)
-    found = feat.features_for_keys(mgmt.readings(spark, data_dir), mgmt.kpis(spark, data_dir), wanted)
+    found = mgmt.features(spark, data_dir).join(wanted.distinct(), list(KEY), "left_semi")
     return with_status(requests, feat.complete_rows(found))
 
 

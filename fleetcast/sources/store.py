@@ -9,8 +9,11 @@ recomputes from the stored table and never from the raw input.
 The store lives in a shared folder: the session setting
 ``spark.fleetcast.store`` if given, else the cluster's ``spark.checkpoint.dir``.
 Under it, each set of input tables gets its own folder, keyed by the input
-location, the input files' sizes and modification times, and the library
+location, every input file's path, size and modification time, and the library
 build, so a changed input or library never reads stale results.
+
+Every write of a table goes to a new version folder and counts once complete.
+Results read earlier keep their version, and a failed write leaves the last one.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import tempfile
+import time
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +47,11 @@ def _file_signature(spark: SparkSession, path: str) -> str:
     fs, p = _hadoop_fs(spark, path)
     if not fs.exists(p):
         return f"{path}:absent"
-    st = fs.getFileStatus(p)
-    size = fs.getContentSummary(p).getLength()
-    return f"{st.getPath().toString()}:{size}:{st.getModificationTime()}"
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.md5("|".join(sorted(found)).encode()).hexdigest()
 
 
 @functools.lru_cache(maxsize=1)
@@ -89,28 +96,36 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def latest(self, name: str) -> str | None:
+        """Folder of the last complete version of ``name``, if there is one."""
+        fs, pattern = _hadoop_fs(self.spark, f"{self.path(name)}/version-*/_SUCCESS")
+        found = [f.getPath().getParent().toString() for f in fs.globStatus(pattern) or []]
+        return max(found) if found else None
+
     def has(self, name: str) -> bool:
         """True once a complete write of ``name`` has been committed."""
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return self.latest(name) is not None
 
     def write(
         self, df: DataFrame, name: str, partition_by: list[str] | None = None
     ) -> str:
-        """Replace table ``name`` with ``df``."""
-        writer = df.write.mode("overwrite")
+        """Make ``df`` the latest version of table ``name``; return its folder."""
+        version = f"{self.path(name)}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.path(name)
+        writer.parquet(version)
+        return version
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read table ``name``; a missing or unfinished table is an error."""
-        if not self.has(name):
+        version = self.latest(name)
+        if version is None:
             raise FileNotFoundError(f"stored table {name!r} not found at {self.path(name)}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(version)
 
 
 def store_for(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ()) -> TableStore:

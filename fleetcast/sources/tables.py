@@ -70,9 +70,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``data_dir`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def has_few_splits(df: DataFrame) -> bool:
-    """True when a scan yields fewer splits than the session has task slots,
-    as for a table stored in a few large row groups."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism

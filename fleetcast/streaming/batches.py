@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetcast.sources.store import path_exists
 
@@ -23,9 +23,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All rows of all batches, with their ``batch`` id; empty if none yet."""
+    schema_with_batch = StructType([*schema.fields, StructField("batch", LongType())])
     if not path_exists(spark, root):
-        return spark.createDataFrame([], schema.add("batch", "long"))
-    return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
+        return spark.createDataFrame([], schema_with_batch)
+    return spark.read.schema(schema_with_batch).option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
 
 
 def latest_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFrame:

@@ -1,34 +1,12 @@
-"""Shared fixtures: one local Spark session and DuckDB over the test tables.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "sensor_lines",
-    "sensor_files",
-    "aircraft_utilization",
-    "operation_interruption",
-    "scoring_requests",
-)
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -46,44 +24,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetcast-test-"))
     yield session
     session.stop()
-
-
-def duck(scale_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(
-            f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{scale_dir}/{t}.parquet')"
-        )
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v + 1e-9, 6)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df, columns):
-    return sorted(
-        (tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()),
-        key=repr,
-    )
-
-
-def rows_of_duck(con, sql, columns):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
-
-
-def assert_same_rows(spark_df, con, sql, columns=None):
-    columns = columns or spark_df.columns
-    got = rows_of_spark(spark_df, columns)
-    want = rows_of_duck(con, sql, columns)
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
-    assert got == want

@@ -7,7 +7,7 @@ import pytest
 from fleetcast.plans import management as m
 from fleetcast.plans import management_sql as sql
 
-from conftest import assert_same_rows, data_dir, duck
+from fleet_tables import assert_same_rows, data_dir, duck
 
 CASES = {
     "ingest_sensor_files": (m.ingest_sensor_files, sql.INGEST_SENSOR_FILES),

@@ -15,7 +15,7 @@ from fleetcast.operators import model, sampling
 from fleetcast.plans import analysis, management, runtime
 from fleetcast.sources.tables import SCHEMAS
 
-from conftest import data_dir
+from fleet_tables import data_dir
 
 
 def _rule_rows(spark, n=240, seed=11):

@@ -53,13 +53,13 @@ def test_line_rules(spark):
 
 
 def test_every_line_has_exactly_one_outcome(spark):
-    from conftest import data_dir
+    from fleet_tables import data_dir
     from fleetcast.sources.tables import read_table
 
     lines = read_table(spark, data_dir("odd"), "sensor_lines")
     classified = ingest.classify_sensor_lines(lines)
     assert classified.where("outcome IS NULL").count() == 0
-    assert classified.count() == lines.count()
+    assert classified.count() == lines.select("file_path", "line_no").distinct().count()
 
 
 def test_aircraft_from_file_name_any_depth(spark):
