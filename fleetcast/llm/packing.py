@@ -33,16 +33,19 @@ class WordCache(dict):
     its words' ids in order. The pipeline's steps (lower-casing, splitting,
     merging) cost far more than a lookup, and letters are most of a corpus:
     runs of Latin letters go straight to the merge model, everything else takes
-    the full pipeline. The cache restarts when full.
+    the full pipeline. A full cache becomes the old one and a new one begins; words
+    still in use move over, so common words are never looked up anew.
     """
 
     LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
     PLAIN = re.compile(rf"[{LETTERS}!\"#$%&()*+,\-./0-9:;=?@\[\\\]^_`{{|}}~]*")
     RUNS = re.compile(rf"[{LETTERS}]+|[^{LETTERS}]+")
 
-    def __init__(self, tokenizer: Tokenizer, width: str, most: int = 200_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, width: str, most: int = 150_000) -> None:
         self.tokenizer, self.model, self.width, self.most = tokenizer, tokenizer.model, width, most
+        self.old: dict[bytes, bytes] = {}
         self.runs: dict[str, bytes] = {}
+        self.old_runs: dict[str, bytes] = {}
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.spelled = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
 
@@ -52,22 +55,26 @@ class WordCache(dict):
     def run(self, run: str) -> bytes:
         found = self.runs.get(run)
         if found is None:
-            if run.isalpha():
+            found = self.old_runs.get(run)
+            if found is None and run.isalpha():
                 found = self.pack([t.id for t in self.model.tokenize(run.translate(self.spelled))])
-            else:
+            elif found is None:
                 found = self.pack(self.tokenizer.encode(run, add_special_tokens=False).ids)
             if len(self.runs) >= self.most:
-                self.runs.clear()
+                self.old_runs, self.runs = self.runs, {}
             self.runs[run] = found
         return found
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if self.PLAIN.fullmatch(text):
-            found = b"".join(map(self.run, self.RUNS.findall(text.lower())))
-        else:
-            found = self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        found = self.old.get(word)
+        if found is None:
+            text = word.decode()
+            if self.PLAIN.fullmatch(text):
+                found = b"".join(map(self.run, self.RUNS.findall(text.lower())))
+            else:
+                found = self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) >= self.most:
+            self.old = dict(self)
             self.clear()
         self[word] = found
         return found
