@@ -80,42 +80,42 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- stored steps
 
-def run_ingest(spark: SparkSession, data_dir: str, store: TableStore) -> None:
+def run_ingest(lines: DataFrame, store: TableStore) -> None:
     """Classify all sensor lines once and store readings and quarantine."""
-    table = ingest.ingest_table(classified_lines(spark, data_dir))
+    table = ingest.ingest_table(ingest.classify_sensor_lines(lines))
     store.write(table, "ingest", partition_by=["kind"])
 
 
 def ensure_ingest(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     if not store.has("ingest"):
-        run_ingest(spark, data_dir, store)
+        run_ingest(sensor_lines(spark, data_dir), store)
     return store.read("ingest")
 
 
-def run_features(spark: SparkSession, data_dir: str, store: TableStore) -> None:
-    """Store the joined aircraft-day features and the rows rejected for a
-    NULL feature."""
-    stored_readings = ingest.readings_from_ingest(ensure_ingest(spark, data_dir, store))
-    joined = feat.join_features(feat.daily_sensor_avg(stored_readings), kpis(spark, data_dir))
+def run_features(utilization: DataFrame, store: TableStore) -> None:
+    """Join the stored readings' daily means with the KPIs; store the features
+    and the rows rejected for a NULL feature."""
+    stored_readings = ingest.readings_from_ingest(store.read("ingest"))
+    joined = feat.join_features(feat.daily_sensor_avg(stored_readings), utilization)
     store.write(joined, "features")
     store.write(feat.incomplete_rows(store.read("features")), "rejected")
 
 
 def ensure_features(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     if not (store.has("features") and store.has("rejected")):
-        run_features(spark, data_dir, store)
+        ensure_ingest(spark, data_dir, store)
+        run_features(kpis(spark, data_dir), store)
     return store.read("features")
 
 
 def run_training_set(
-    spark: SparkSession, data_dir: str, store: TableStore, name: str = "training_set"
+    days: DataFrame, store: TableStore, name: str = "training_set"
 ) -> DataFrame:
-    """Label the complete feature rows and overwrite stored set ``name``."""
+    """Label the complete stored features by the interruption ``days`` and
+    overwrite stored set ``name``."""
     anchor, keep_duplicates = TRAINING_SETS[name]
-    complete = feat.complete_rows(ensure_features(spark, data_dir, store))
-    labelled = labels.horizon_labels(
-        complete, nav_days(spark, data_dir), anchor=anchor, keep_duplicates=keep_duplicates
-    )
+    complete = feat.complete_rows(store.read("features"))
+    labelled = labels.horizon_labels(complete, days, anchor=anchor, keep_duplicates=keep_duplicates)
     store.write(labelled.select(*TRAINING_SET_SCHEMA.fieldNames()), name)
     return read_training_set(store, name)
 
@@ -134,7 +134,24 @@ def ensure_training_set(
     store = store_for(spark, data_dir)
     if store.has(name):
         return read_training_set(store, name)
-    return run_training_set(spark, data_dir, store, name)
+    return label_features(spark, data_dir, name)
+
+
+def label_features(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Training set ``name`` anew, from the stored features."""
+    store = store_for(spark, data_dir)
+    ensure_features(spark, data_dir, store)
+    return run_training_set(nav_days(spark, data_dir), store, name)
+
+
+def training_set_from(
+    lines: DataFrame, utilization: DataFrame, interruptions: DataFrame, store: TableStore
+) -> DataFrame:
+    """The whole build from inputs of any source, such as a folder of sensor files
+    or tables read over JDBC; every step is stored in ``store``."""
+    run_ingest(lines, store)
+    run_features(feat.conform_kpis(utilization), store)
+    return run_training_set(intr.interruption_days(intr.subsystem_reports(interruptions)), store)
 
 
 # ---------------------------------------------------------------- queries
@@ -142,7 +159,7 @@ def ensure_training_set(
 def ingest_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse all sensor lines; store readings and quarantine; return readings."""
     store = store_for(spark, data_dir)
-    run_ingest(spark, data_dir, store)
+    run_ingest(sensor_lines(spark, data_dir), store)
     return ingest.readings_from_ingest(store.read("ingest"))
 
 
@@ -199,18 +216,17 @@ def same_day_labels_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, rejected rows and training set anew, from the stored readings."""
     store = store_for(spark, data_dir)
-    run_features(spark, data_dir, store)
-    return run_training_set(spark, data_dir, store, "training_set")
+    ensure_ingest(spark, data_dir, store)
+    run_features(kpis(spark, data_dir), store)
+    return run_training_set(nav_days(spark, data_dir), store)
 
 
 def build_training_set_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = store_for(spark, data_dir)
-    return run_training_set(spark, data_dir, store, "training_set_as_coded")
+    return label_features(spark, data_dir, "training_set_as_coded")
 
 
 def build_training_set_event_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = store_for(spark, data_dir)
-    return run_training_set(spark, data_dir, store, "training_set_event_anchor")
+    return label_features(spark, data_dir, "training_set_event_anchor")
 
 
 def read_stored_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

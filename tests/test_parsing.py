@@ -94,3 +94,22 @@ def test_directory_reader_keeps_line_numbers(spark):
     outcomes = sorted((r.aircraftid, r.outcome) for r in classified.collect())
     assert outcomes.count(("XY-CCC", "header")) == 1
     assert ("XY-CCC", "reading") not in outcomes
+
+
+def test_large_files_are_numbered_across_blocks(spark, tmp_path):
+    texts = {f"f{n}-XY-AAA.csv": [f"{i};{'x' * (i % 7)}" for i in range(n)] for n in (1, 2, 40, 300)}
+    for name, rows in texts.items():
+        (tmp_path / name).write_text("\n".join(rows), newline="")
+    (tmp_path / "empty-XY-AAA.csv").write_text("")
+    settings = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        lines = read_sensor_directory(spark, str(tmp_path))
+        got = {(os.path.basename(r.file_path), r.line_no, r.line) for r in lines.collect()}
+        assert lines.count() == len(got)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {(name, i, line) for name, rows in texts.items() for i, line in enumerate(rows)}
