@@ -153,4 +153,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
     if not model.languages:
         return nothing
     readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return F.when(readable, predicted(F.col(text).cast("binary"))).otherwise(nothing)
+    # Marked so that a filter on the result reuses it, instead of a second prediction
+    # in a second Python worker per task.
+    once = predicted.asNondeterministic()
+    return F.when(readable, once(F.col(text).cast("binary"))).otherwise(nothing)
