@@ -106,6 +106,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 1, id: str = "doc_id
         for batch in batches:
             ids = [b"".join(map(words.__getitem__, (t.as_py() or b"").split())) + end for t in batch["text"]]
             yield pa.RecordBatch.from_pydict({"id": batch["id"], "ids": pa.array(ids, pa.binary()), "n": [len(x) // len(end) for x in ids]})
+        # The worker lives on; what its batches took goes back before the next task.
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text"))
     return rows.mapInArrow(encoded, "id bigint, ids binary, n bigint")
