@@ -1,20 +1,20 @@
 """Benchmark decontamination: passages of test items in training documents.
 
-Test items are found by short word sequences and confirmed by alignment. A first
-pass counts in how many documents each of the items' word sequences occurs; in
-every stretch of an item, the rarest becomes a seed, so common phrases cost
-nothing, yet no part of an item is without a seed, however often it leaked. A
-second pass aligns each document with the items whose seeds it has, by the
-Smith-Waterman algorithm over words, around the places where the seeds agree.
-Edited and paraphrased copies keep most of their score.
-
-Items are taken in blocks of bounded size; each block passes over all documents.
+A document may hold an item if it has enough of the item's neighbouring words,
+again as neighbours or with one word between them, and close together. How many
+pairs a copy keeps at least follows from its score, so edited copies are never
+passed over for the sake of speed. Where enough pairs agree, the item is aligned
+with the passage by the Smith-Waterman algorithm over words. Edited and
+paraphrased copies keep most of their score.
+
+Items are taken in blocks of bounded size. All blocks are searched in one pass over
+the documents.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import islice, repeat
@@ -26,46 +26,108 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-#: Words in a seed, seeds' spacing in an item, items in a block.
-SEED, STRETCH, BLOCK = 3, 4, 20_000
+#: Words in the shortest item, items in a block.
+SHORTEST, BLOCK = 3, 20_000
 FOUND = "array<struct<item_id:bigint,score:double,first_word:int,n_words:int>>"
 
 
 @dataclass
 class Items:
-    """A block of test items as word numbers, with its word sequences (grams)."""
+    """A block of test items as word numbers, with an index of their word pairs."""
 
+    min_score: float
     ids: list[int] = field(default_factory=list)
     words: list[np.ndarray] = field(default_factory=list)
     numbers: dict[str, int] = field(default_factory=dict)
-    grams: np.ndarray = None
 
     def add(self, id: int, text: str) -> None:
         found = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(text.lower())]
-        if len(found) >= SEED:
+        if len(found) >= SHORTEST:
             self.ids.append(id)
             self.words.append(np.array(found, np.int64))
 
+    def index(self) -> None:
+        """Note which items have each pair, and where."""
+        own = [self._own_pairs(w) for w in self.words]
+        keys = np.concatenate([k for k, _ in own])
+        order = np.argsort(keys, kind="stable")
+        self.pairs, first = np.unique(keys[order], return_index=True)
+        self.first = np.append(first, len(keys))
+        self.item = np.repeat(np.arange(len(own)), [len(k) for k, _ in own])[order]
+        self.offset = np.concatenate([o for _, o in own])[order]
+        self.least = np.array([self._least_pairs(len(w)) for w in self.words])
+
+    def _own_pairs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, offsets = self._keys(words, 1), np.arange(len(words) - 1)
+        if len(words) == SHORTEST:  # without its middle word, no neighbours are left
+            keys, offsets = np.append(keys, self._keys(words, 2)), np.append(offsets, 0)
+        return keys, offsets
+
+    def _least_pairs(self, length: int) -> int:
+        """How many pairs a passage keeps if it scores ``min_score``.
+
+        A changed or missing word costs 1.5 and breaks two pairs, two extra words
+        in one place cost 1 and break one; one extra word breaks none.
+        """
+        return max(1, math.ceil(length - 1 - (1 - self.min_score) * length * 4 / 3 - 1e-9))
+
+    def drift(self, length: int) -> int:
+        """How many words a passage that scores ``min_score`` has too many or too few."""
+        return max(0, math.floor(2 * (1 - self.min_score) * length + 1e-9))
+
     def encode(self, text: str) -> np.ndarray:
         """Word numbers of a text, 0 for words that no item has."""
         return np.fromiter(map(self.numbers.get, WORD.findall(text.lower()), repeat(0)), np.int64)
 
-    def keys(self, words: np.ndarray) -> np.ndarray:
-        """One number for each run of :data:`SEED` words; -1 if one is unknown."""
-        count = max(len(words) - SEED + 1, 0)
-        key, known = np.zeros(count, np.int64), np.ones(count, bool)
-        for k in range(SEED):
-            part = words[k : k + count]
-            key, known = key * (len(self.numbers) + 1) + part, known & (part > 0)
-        return np.where(known, key, -1)
-
-    def hits(self, words: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where ``words`` has one of the sorted ``grams``, and which."""
-        keys = self.keys(words)
-        places = np.flatnonzero(keys >= 0)
-        which = np.minimum(np.searchsorted(grams, keys[places]), len(grams) - 1)
-        same = grams[which] == keys[places]
-        return places[same], which[same]
+    def _keys(self, words: np.ndarray, apart: int) -> np.ndarray:
+        return words[:-apart] * (len(self.numbers) + 1) + words[apart:]
+
+    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``words`` has a pair of an item, and which."""
+        places, found = [], []
+        for apart in (1, 2):
+            at = np.flatnonzero((words[:-apart] > 0) & (words[apart:] > 0))
+            keys = self._keys(words, apart)[at]
+            which = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+            same = self.pairs[which] == keys
+            places.append(at[same])
+            found.append(which[same])
+        return np.concatenate(places), np.concatenate(found)
+
+    def owners(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the pairs ``which``, every item that has it: the place in
+        ``which``, and the place in ``item`` and ``offset``."""
+        sizes = self.first[which + 1] - self.first[which]
+        source = np.repeat(np.arange(len(which)), sizes)
+        return source, np.arange(len(source)) + np.repeat(self.first[which] - np.cumsum(sizes) + sizes, sizes)
+
+    def passages(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``item, start, end`` of every passage that may score ``min_score``."""
+        places, which = self.hits(words)
+        present = np.unique(which)
+        counts = np.bincount(self.item[self.owners(present)[1]], minlength=len(self.ids))
+        likely = counts >= self.least
+        if not likely.any():
+            return
+        wanted = np.zeros(len(self.pairs), bool)
+        _, slots = self.owners(present)
+        wanted[np.searchsorted(self.first, slots[likely[self.item[slots]]], "right") - 1] = True
+        places, which = places[wanted[which]], which[wanted[which]]
+        source, slots = self.owners(which)
+        kept = likely[self.item[slots]]
+        item, begin = self.item[slots[kept]], places[source[kept]] - self.offset[slots[kept]]
+        order = np.lexsort((begin, item))
+        item, begin = item[order], begin[order]
+        for number in np.flatnonzero(likely).tolist():
+            begins = begin[slice(*np.searchsorted(item, [number, number + 1]))]
+            length = len(self.words[number])
+            drift = self.drift(length)
+            near = np.searchsorted(begins, begins + drift, "right") - np.arange(len(begins))
+            begins = begins[near >= self.least[number]]
+            if len(begins):
+                cuts = np.flatnonzero(np.diff(begins) > 2 * drift + length) + 1
+                for part in np.split(begins, cuts):
+                    yield number, max(int(part[0]) - drift, 0), int(part[-1]) + drift + length
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
@@ -93,91 +155,48 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
     return best[0] / len(item), best[1], best[2]
 
 
-def _blocks(benchmark: DataFrame, id: str, text: str) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame, id: str, text: str, min_score: float) -> Iterator[Items]:
     rows = benchmark.select(F.col(id), F.col(text)).dropna().toLocalIterator()
     while block := list(islice(rows, BLOCK)):
-        items = Items()
+        items = Items(min_score)
         for name, words in block:
             items.add(name, words)
         if items.ids:
-            items.grams = np.unique(np.concatenate([items.keys(w) for w in items.words]))
+            items.index()
             yield items
 
 
-def _document_counts(docs: DataFrame, items: Items, text: str) -> np.ndarray:
-    """In how many documents each gram of the block occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        total = np.zeros(len(known.grams), np.int64)
-        for batch in batches:
-            for t in batch["text"]:
-                total[np.unique(known.hits(known.encode(t.as_py()), known.grams)[1])] += 1
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"gram": seen, "n": total[seen]})
-
-    counts = docs.select(F.col(text).alias("text")).dropna().mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n")).collect()
-    total = np.zeros(len(items.grams), np.int64)
-    for gram, n in counts:
-        total[gram] = n
-    return total
-
-
-def _seeds(items: Items, counts: np.ndarray) -> dict[int, list[tuple[int, int]]]:
-    """For each seed, the items that have it, and where."""
-    seeds = defaultdict(list)
-    for number, words in enumerate(items.words):
-        which = np.searchsorted(items.grams, items.keys(words))
-        rarity, size = counts[which], min(STRETCH, len(which))
-        chosen = {i + int(rarity[i : i + size].argmin()) for i in range(len(which) - size + 1)}
-        for place in chosen:
-            seeds[int(items.grams[which[place]])].append((number, place))
-    return dict(seeds)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> Column:
     """A column for ``docs``: the test items that each text contains, with the
     alignment's score (0 to 1), first word and number of words.
 
-    The best alignment per item counts if its score is at least ``min_score``.
-    Null and empty texts contain nothing. Items that are null or have fewer than
-    :data:`SEED` words are not searched; repeated items are found each.
+    The best alignment per item counts if its score is at least ``min_score``. From
+    0.5 on, every such copy is found; below, copies without any pair of neighbouring
+    words are not. Null and empty texts contain nothing. Items that are null or have
+    fewer than :data:`SHORTEST` words are not searched; repeated items are found each.
     """
     found = [F.array().cast(FOUND)]
-    for items in _blocks(benchmark, item_id, item_text):
-        seeds = _seeds(items, _document_counts(docs, items, text))
-        block = docs.sparkSession.sparkContext.broadcast((items, seeds, np.array(sorted(seeds), np.int64)))
-        found.append(_search(F.col(text), block, min_score))
+    for items in _blocks(benchmark, item_id, item_text, min_score):
+        found.append(_search(F.col(text), docs.sparkSession.sparkContext.broadcast(items)))
     return F.concat(*found)
 
 
-def _search(text: Column, block: Broadcast, min_score: float) -> Column:
+def _search(text: Column, block: Broadcast) -> Column:
     @F.arrow_udf(FOUND)
     def search(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("first_word", pa.int32()), ("n_words", pa.int32())])
-        return pa.array([_leaks(*block.value, t.as_py() or "", min_score) for t in texts], pa.list_(kind))
+        return pa.array([_leaks(block.value, t.as_py() or "") for t in texts], pa.list_(kind))
 
     return search(text)
 
 
-def _leaks(items: Items, seeds: dict, grams: np.ndarray, text: str, min_score: float) -> list[dict]:
+def _leaks(items: Items, text: str) -> list[dict]:
     words = items.encode(text)
-    begins = defaultdict(set)  # where each item would begin, by its seeds
-    for place, which in zip(*(h.tolist() for h in items.hits(words, grams))):
-        for number, offset in seeds[int(grams[which])]:
-            begins[number].add(place - offset)
-    out = []
-    for number, starts in begins.items():
-        item, best, reach = items.words[number], (0.0, 0, 0), -1
-        slack = len(item) // 2
-        for begin in sorted(starts):
-            if begin <= reach:
-                continue  # within the passage aligned last
-            left = max(begin - slack, 0)
-            reach = begin + slack
-            score, first, size = align(words[left : reach + len(item) + slack], item)
-            best = max(best, (score, left + first, size))
-        if best[0] >= min_score:
-            out.append({"item_id": items.ids[number], "score": best[0], "first_word": best[1], "n_words": best[2]})
-    return out
+    best = {}
+    for number, start, end in items.passages(words):
+        score, first, size = align(words[start:end], items.words[number])
+        best[number] = max(best.get(number, (0.0, 0, 0)), (score, start + first, size))
+    return [
+        {"item_id": items.ids[number], "score": score, "first_word": first, "n_words": size}
+        for number, (score, first, size) in best.items() if score >= items.min_score
+    ]

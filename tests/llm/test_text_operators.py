@@ -141,6 +141,18 @@ def test_edited_benchmark_copies_are_found(spark):
     assert [r.score for r in found if r.doc_id == 0] == [1.0]
 
 
+def test_no_edited_copy_above_the_threshold_is_missed(spark):
+    # Every n-th word is changed, or a word added after each: corruption made up for this test.
+    item = prose(16, 42)
+    words = item.split()
+    copies = [" ".join("changed" if i % n == n - 1 else w for i, w in enumerate(words)) for n in (3, 4, 5, 6)]
+    copies += [" ".join(f"{w} more" for w in words), " ".join(w for i, w in enumerate(words) if i % 5)]
+    docs = table(spark, [f"{prose(17, 300)} {c} {prose(18, 40)}" for c in copies] + [item, prose(19, 300)])
+    bench = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = {r.doc_id: r.score for r in docs.select("doc_id", F.inline(find_leaks(docs, bench))).collect()}
+    assert sorted(found) == [0, 1, 2, 3, 4, 5, 6] and min(found.values()) >= 0.5
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Chat turns made up for this test.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None)]
