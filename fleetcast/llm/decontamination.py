@@ -26,11 +26,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
+#: Characters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+ANY_UNSPACED, WORD_OR_CHARACTER = re.compile(UNSPACED), re.compile(rf"(?=\w){UNSPACED}|(?:(?!{UNSPACED})\w)+")
 #: Words in the shortest item, items in a block.
 SHORTEST, BLOCK = 3, 20_000
 FOUND = "array<struct<item_id:bigint,score:double,first_word:int,n_words:int>>"
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text in lower case; in scripts written without spaces, each
+    character is a word."""
+    return (WORD_OR_CHARACTER if ANY_UNSPACED.search(text) else WORD).findall(text.lower())
+
+
 @dataclass
 class Items:
     """A block of test items as word numbers, with an index of their word pairs."""
@@ -41,7 +50,7 @@ class Items:
     numbers: dict[str, int] = field(default_factory=dict)
 
     def add(self, id: int, text: str) -> None:
-        found = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORD.findall(text.lower())]
+        found = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in split_words(text)]
         if len(found) >= SHORTEST:
             self.ids.append(id)
             self.words.append(np.array(found, np.int64))
@@ -77,7 +86,7 @@ class Items:
 
     def encode(self, text: str) -> np.ndarray:
         """Word numbers of a text, 0 for words that no item has."""
-        return np.fromiter(map(self.numbers.get, WORD.findall(text.lower()), repeat(0)), np.int64)
+        return np.fromiter(map(self.numbers.get, split_words(text), repeat(0)), np.int64)
 
     def _keys(self, words: np.ndarray, apart: int) -> np.ndarray:
         return words[:-apart] * (len(self.numbers) + 1) + words[apart:]

@@ -153,6 +153,13 @@ def test_no_edited_copy_above_the_threshold_is_missed(spark):
     assert sorted(found) == [0, 1, 2, 3, 4, 5, 6] and min(found.values()) >= 0.5
 
 
+def test_benchmark_copies_are_found_in_text_without_spaces(spark):
+    item = "水在标准大气压下加热到多少摄氏度时会沸腾"
+    docs = table(spark, [f"今天我们学习物理{item.replace('加热', '升温')}请回答", "今天天气很好我们去公园散步吧", f"Read {item} now"])
+    found = docs.select("doc_id", F.inline(find_leaks(docs, spark.createDataFrame([(7, item)], "item_id bigint, text string")))).collect()
+    assert [(r.doc_id, r.n_words) for r in found] == [(0, len(item)), (2, len(item))] and found[1].first_word == 1
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Chat turns made up for this test.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None)]
