@@ -76,12 +76,15 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(string) - 1), start, step, lambda s: s["best"])
 
 
-def secret_spans(text: Column, hex_bits: float = 3.0, mixed_bits: float = 3.7) -> Column:
+def secret_spans(text: Column, hex_bits: float = 3.0, mixed_bits: float = 3.7, single_case_bits: float = 3.3) -> Column:
     """All spans as ``array<struct<start, rank, end>>`` in order of start, then
     kind; ``rank`` is the kind's place in :data:`KINDS`.
 
-    Random-looking strings count only outside the spans of known formats. A null
-    or empty text has no spans.
+    Random-looking strings count only outside the spans of known formats. They need
+    ``hex_bits`` of entropy if they are hexadecimal, ``single_case_bits`` if they are
+    digits and letters of one case, as in base32, and ``mixed_bits`` otherwise. Of
+    random base32 strings of the window's length, 99% have 3.3 bits or more. A null or
+    empty text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -95,7 +98,11 @@ def secret_spans(text: Column, hex_bits: float = 3.0, mixed_bits: float = 3.7) -
     )
 
     def random_looking(m: Column) -> Column:
-        bits = F.when(m["found"].rlike("^([0-9a-f]+|[0-9A-F]+)$"), hex_bits).otherwise(mixed_bits)
+        bits = (
+            F.when(m["found"].rlike("^([0-9a-f]+|[0-9A-F]+)$"), hex_bits)
+            .when(m["found"].rlike("^([0-9a-z]+|[0-9A-Z]+)=*$"), single_case_bits)
+            .otherwise(mixed_bits)
+        )
         return ~m["found"].rlike(ALLOWED) & (window_entropy(m["found"]) >= bits)
 
     def with_random(k: Column) -> Column:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +125,15 @@ def test_secret_spans_and_masks(spark):
     assert [r.spans for r in rows[2:]] == ["hex:0:40", "", ""] and rows[3].text is None
 
 
+@pytest.mark.parametrize("letters", [ascii_uppercase + "234567", ascii_lowercase + digits, ascii_letters + digits, digits + "abcdef"])
+def test_most_random_strings_of_every_alphabet_are_found(spark, letters):
+    # Random strings made up for this test; no real credentials.
+    draw = random.Random(20)
+    keys = ["".join(draw.choices(letters, k=19)) + draw.choice("234567") for _ in range(400)]
+    found = scan_secrets(table(spark, [f"see {k} here" for k in keys])).where(F.size("secrets") > 0).count()
+    assert found >= 0.94 * len(keys)
+
+
 def test_licenses_match_in_any_spelling(spark):
     texts = ["Copyright (c) 2020 Someone\nreleased under the MIT LICENCE!", None, "", "I read about the MIT License."]
     found = scan_licenses(table(spark, texts)).collect()
