@@ -9,6 +9,10 @@ short notices stand on a line of their own.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,30 +26,42 @@ SPELLINGS = (
     ("creative commons", "cc"), ("version ", "v"), (" v ", " v"),
 )
 
-#: Notices and short licences by SPDX identifier, as published.
-KNOWN = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.',
-    ),
-    "ISC": (
-        'Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.',
-    ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."),
-    "GPL-3.0-only": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-    ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."),
+#: Names of licences in notices, by SPDX identifier.
+NAMES = {
+    "MIT": ("the MIT License",),
+    "ISC": ("the ISC License",),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the Simplified BSD License"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the New BSD License"),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"),
+    "GPL-2.0-only": ("the GNU General Public License, version 2",),
+    "GPL-3.0-only": ("the GNU General Public License, version 3",),
+    "LGPL-2.1-only": ("the GNU Lesser General Public License, version 2.1",),
+    "LGPL-3.0-only": ("the GNU Lesser General Public License, version 3",),
+    "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"),
+    "CC0-1.0": ("CC0 1.0",),
+    "CC-BY-4.0": ("CC BY 4.0",),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0",),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
 }
+NOTICES = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "This software is licensed under")
+OPTIONAL = re.compile(r"<optional>\n(.*?)</optional>\n", re.DOTALL)
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """``license_id, text`` of all notices and of the full texts in the folder
+    ``license_texts``, with and without their optional parts and item numbers."""
+    found = {(id, f"{notice} {name}") for id, names in NAMES.items() for name in names for notice in NOTICES}
+    for file in files("fleetcast.llm").joinpath("license_texts").iterdir():
+        parts = OPTIONAL.split(file.read_text("utf-8"))
+        for chosen in product(*[(part, "") if i % 2 else (part,) for i, part in enumerate(parts)]):
+            text = "".join(chosen)
+            found |= {(file.name.removesuffix(".txt").split("_")[0], t) for t in (text, re.sub(r"(?m)^\s*\d+\. ", "", text))}
+    return sorted(found)
 
 
 def canonical(text: Column) -> Column:
     """The canonical form of a text; its line breaks remain."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b.*(\d{4}|\(c\)|©)|\(c\)|©|all rights reserved\W*$).*$", "")
+    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b.*(\d{4}|yyyy|\(c\)|©)|\(c\)|©|all rights reserved\W*$).*$", "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for spelled, same in SPELLINGS:
         text = F.replace(text, F.lit(spelled), F.lit(same))
@@ -53,8 +69,10 @@ def canonical(text: Column) -> Column:
 
 
 def digest(form: Column) -> Column:
-    """SHA-256 of a canonical form, with all white space alike."""
-    return F.sha2(F.trim(F.regexp_replace(form, r"\s+", " ")), 256)
+    """SHA-256 of a canonical form, with all white space alike and without the name
+    that a licence forbids to advertise with."""
+    words = F.trim(F.regexp_replace(form, r"\s+", " "))
+    return F.sha2(F.regexp_replace(words, "neither the names? .{1,120}? nor the names of", "neither the name nor the names of"), 256)
 
 
 def known_digests(known: DataFrame) -> DataFrame:
@@ -63,8 +81,7 @@ def known_digests(known: DataFrame) -> DataFrame:
 
 
 def built_in(docs: DataFrame) -> DataFrame:
-    rows = [(name, text) for name, texts in KNOWN.items() for text in texts]
-    return docs.sparkSession.createDataFrame(rows, "license_id string, text string")
+    return docs.sparkSession.createDataFrame(known_texts(), "license_id string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -72,7 +89,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None, id: str = "do
 
     ``line`` is null where the whole text is the licence, else the 0-based number
     of the line. ``known`` has ``license_id, text`` and defaults to
-    :data:`KNOWN`. Null and empty texts match nothing; repeated rows and rows with
+    :func:`known_texts`. Null and empty texts match nothing; repeated rows and rows with
     null ids are scanned like any other.
     """
     numbered = lambda form: F.transform(F.split(form, "\n"), lambda line, i: F.struct(i.alias("line"), digest(line).alias("digest")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from importlib.resources import files
 from itertools import combinations
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -140,6 +141,17 @@ def test_licenses_match_in_any_spelling(spark):
     assert {(r.doc_id, r.license_id) for r in found} == {(0, "MIT")}
 
 
+def test_complete_license_files_are_found(spark):
+    # The copyright lines are made up for this test.
+    folder = files("fleetcast.llm").joinpath("license_texts")
+    body = lambda name: re.sub(r"(?s)<optional>.*?</optional>\n", "", folder.joinpath(f"{name}.txt").read_text("utf-8"))
+    apache = re.sub(r"</?optional>\n", "", folder.joinpath("Apache-2.0.txt").read_text("utf-8")).replace("[yyyy] [name of copyright owner]", "2021 Jo Doe")
+    bsd = body("BSD-3-Clause").replace("the copyright holder nor", "Example Works nor")
+    texts = ["MIT License\n\nCopyright (c) 2021 Jo Doe\n\n" + body("MIT"), apache, "Copyright (c) 2021, Jo Doe\nAll rights reserved.\n\n" + bsd, body("GPL-3.0-only")]
+    found = {(r.doc_id, r.license_id) for r in scan_licenses(table(spark, texts)).where("line is null").collect()}
+    assert found == {(0, "MIT"), (1, "Apache-2.0"), (2, "BSD-3-Clause"), (3, "GPL-3.0-only")}
+
+
 def test_edited_benchmark_copies_are_found(spark):
     item = prose(11, 40)
     words = item.split()
