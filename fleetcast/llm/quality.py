@@ -1,7 +1,7 @@
 r"""Line-first quality rules for web text, as SQL functions only.
 
-Every line is judged alone: its punctuation, whether it is a navigation bar,
-whether it is boilerplate. Lines that fail are removed, and a document that
+Every line is judged: its punctuation, together with the lines it was wrapped
+with, whether it is a navigation bar, whether it is boilerplate. Lines that fail are removed, and a document that
 loses too much of its text is rejected. Statistics of the whole text, such as
 repeated lines and word triples, come first and reject on their own.
 """
@@ -16,6 +16,14 @@ from fleetcast.llm.common import let
 WHITE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+#: Sentence marks of all scripts. Thai and Lao have none: there, a space ends a sentence.
+SENTENCE_MARK = (
+    r"[.!?…\u037E\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965\u0F0D\u0F0E\u104A\u104B\u1362\u1367\u1368"
+    r"\u166E\u1735\u1736\u17D4\u17D5\u1803\u1809\u1944\u1945\u1AA8-\u1AAB\u1B5A\u1B5B\u1B5E\u1B5F\u1C3B\u1C3C\u1C7E\u1C7F\u203C\u203D\u2047-\u2049"
+    r"\u3002\uA4FF\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877\uA8CE\uA8CF\uA92F\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFF01\uFF0E\uFF1F\uFF61\p{IsThai}\p{IsLao}]"
+)
+#: The longest line that counts as wrapped by hand or by a mail program.
+WIDEST = 120
 #: Phrases that mark a line as boilerplate, in any case.
 BOILERPLATE = (
     "all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
@@ -75,22 +83,39 @@ def text_statistics(text: Column) -> Column:
     ))
 
 
-def line_fault(line: Column, marks_per_word: float = 0.3) -> Column:
+def wrapped_runs(lines: Column) -> Column:
+    """``lines`` as an array of runs: lines that were one before they were wrapped.
+
+    A line runs on into the next one if that one's first word would have made it
+    longer than its neighbours, and none of them is longer than :data:`WIDEST`.
+    """
+    size = lambda i: F.coalesce(F.length(F.get(lines, i)), F.lit(0))
+    narrow = lambda i: F.when(size(i) <= WIDEST, size(i)).otherwise(0)
+    runs_on = lambda i: (size(i) <= WIDEST) & (size(i + 1) <= WIDEST) & (
+        size(i) + 1 + F.length(F.substring_index(F.get(lines, i + 1), " ", 1)) > F.greatest(narrow(i - 1), narrow(i + 1))
+    )
+    starts = F.filter(F.transform(lines, lambda line, i: F.when((i == 0) | ~runs_on(i - 1), i)), lambda i: i.isNotNull())
+    return let(starts, lambda s: F.transform(s, lambda at, k: F.slice(lines, at + 1, F.coalesce(F.get(s, k + 1), F.size(lines)) - at)))
+
+
+def line_fault(line: Column, marked: Column, marks_per_word: float = 0.3) -> Column:
     """The first rule that a line fails, or null for a good line.
 
-    ``punctuation``: no sentence mark anywhere in a line of 10 or more words, or
-    more than ``marks_per_word`` marks that prose rarely has, one for free.
+    ``punctuation``: a line of 10 or more words whose run is not ``marked``, that is,
+    has no sentence mark anywhere, or more than ``marks_per_word`` marks that prose rarely has, one for free.
     ``navigation``: two or more menu separators, at least one per six words.
-    ``boilerplate``: one of the :data:`BOILERPLATE` phrases.
+    ``boilerplate``: :data:`BOILERPLATE` phrases make up a quarter of the line or more.
     """
     n_words = F.regexp_count(line, F.lit(WORD))
     separators = F.regexp_count(line, F.lit(r"[|»•·]| > "))
     marks = F.regexp_count(line, F.lit(r"[!#$%&*+<=>\\^_`{}~]"))
-    unpunctuated = (n_words >= 10) & ~line.rlike(r"[.!?…。؟]")
+    unpunctuated = (n_words >= 10) & ~marked
+    phrases = "(?i)" + "|".join(BOILERPLATE)
+    rest = F.length(F.regexp_replace(line, phrases, ""))
     return (
         F.when((separators >= 2) & (6 * separators >= n_words), "navigation")
         .when(unpunctuated | (marks > 1 + marks_per_word * n_words), "punctuation")
-        .when(line.rlike("(?i)" + "|".join(BOILERPLATE)), "boilerplate")
+        .when(line.rlike(phrases) & (4 * rest <= 3 * F.length(line)), "boilerplate")
     )
 
 
@@ -109,7 +134,10 @@ def judge(
     lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: line.rlike(WORD))
     size = lambda found: F.aggregate(found, F.lit(0).cast("bigint"), lambda n, line: n + F.length(line))
     cleaning = let(lines, lambda every: let(
-        F.filter(every, lambda line: line_fault(line).isNull()),
+        F.flatten(F.transform(wrapped_runs(every), lambda run: let(
+            F.exists(run, lambda line: line.rlike(SENTENCE_MARK)),
+            lambda marked: F.filter(run, lambda line: line_fault(line, marked).isNull()),
+        ))),
         lambda good: F.struct(
             F.array_join(good, "\n").alias("cleaned"),
             F.coalesce(F.try_divide(size(good), size(every)), F.lit(0.0)).alias("kept_share"),

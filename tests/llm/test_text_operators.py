@@ -8,6 +8,7 @@ from collections import Counter
 from importlib.resources import files
 from itertools import combinations
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from textwrap import fill
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,17 @@ def test_quality_rules(spark):
     assert rows[4].n_repeat_words == 120 and rows[0].cleaned == good and rows[2].n_words == 0
 
 
+def test_clean_text_is_kept_however_it_is_wrapped_or_written(spark):
+    long = " ".join(prose(i, 45) for i in range(30, 34))
+    hindi = "\n".join(prose(i, 20).replace(".", "।") for i in range(34, 38))
+    mention = prose(38, 40) + " You can read more in the second chapter of this book. " + prose(39, 40)
+    junk = "\n".join(prose(i, 14).rstrip(".") for i in range(40, 46))
+    docs = table(spark, [fill(long, 78), hindi, mention, junk, "Read more about us\n" + long])
+    rows = judge(docs).select("doc_id", "quality.*").orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True, True, True, False, True]
+    assert rows[0].cleaned == fill(long, 78) and rows[4].cleaned == long
+
+
 def test_secret_spans_and_masks(spark):
     # The credentials below are made up for this test.
     key, token = "AKIA" + "Q7" * 8, "q8Zr2LmX9vTb4KpW7sNd3HyF"
