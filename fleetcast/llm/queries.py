@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm import language_id, packing
 from fleetcast.llm.chat import format_conversations
+from fleetcast.llm.common import durable
 from fleetcast.llm.decontamination import find_leaks
+from fleetcast.llm.filter_audit import audit_filters
 from fleetcast.llm.licenses import scan_licenses
+from fleetcast.llm.mixing import mix, weights_in_turn
 from fleetcast.llm.near_duplicates import near_duplicate_groups
 from fleetcast.llm.quality import judge
 from fleetcast.llm.repeated_passages import remove_repeated_passages
@@ -106,3 +109,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", F.coalesce(F.octet_length("payload").cast("bigint"), "payload_bytes").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), "digest").alias("payload_digest"), "record_type", "refers_to",
     )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix of all documents' words by source, half as large again as the corpus: the
+    words taken of every document. Sources weigh 3, 1 and 2 in turn."""
+    docs = _table(spark, data_dir, "documents")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    sized = durable(docs.select("doc_id", "source", words.alias("size")))
+    mixed = mix(sized, weights_in_turn(sized, (3, 1, 2)), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
