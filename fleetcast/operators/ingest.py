@@ -11,8 +11,9 @@ Every line of a sensor file is exactly one of:
   checked in that order.
 
 Bad lines never abort the job. Rows that are equal in file_path and line_no are
-copies of one physical line and count once. They are removed after parsing, so
-the shuffle carries only what a job reads of a line, such as its day and value.
+copies of one physical line and count once. They are removed after parsing, by
+hash aggregation over a line's day, value and outcome; only bad lines carry their
+text through that shuffle.
 """
 
 from __future__ import annotations
@@ -29,15 +30,18 @@ from fleetcast.functions.parsing import (
 )
 
 QUARANTINE_REASONS = ("short_line", "bad_date", "bad_value")
+OUTCOMES = ("reading", "header", "blank", *QUARANTINE_REASONS)
 
 
-def classify_sensor_lines(lines: DataFrame) -> DataFrame:
-    """Add aircraftid, timeid, value and outcome to every sensor line.
+def classify_sensor_lines(lines: DataFrame, has_copies: bool = True) -> DataFrame:
+    """Every sensor line once: file_path, line_no, line, aircraftid, timeid, value and
+    outcome.
 
-    ``lines`` has file_path, line_no and line. timeid and value are only
-    meaningful for outcome 'reading'. The projection is staged so that the
-    split, the day text and the trimmed value are each computed once per
-    line and then referenced.
+    ``lines`` has file_path, line_no and line. Set ``has_copies`` to False for a
+    source that delivers no line twice, such as a folder of files; nothing is then
+    shuffled. ``line`` is NULL except for quarantined lines; timeid and value are only
+    meaningful for readings. The projection is staged so that the split, the day
+    text and the trimmed value are each computed once per line and then referenced.
     """
     split = lines.select(
         "file_path", "line_no", "line", F.split("line", ";", -1).alias("_parts")
@@ -58,25 +62,28 @@ def classify_sensor_lines(lines: DataFrame) -> DataFrame:
         parse_day("_day_text").alias("timeid"),
         parse_trimmed_number("_value_text").alias("value"),
     )
+    code = {name: F.lit(i) for i, name in enumerate(OUTCOMES)}
     outcome = (
-        F.when(F.col("line_no") == 0, F.lit("header"))
-        .when(F.col("line").isin("", "\r"), F.lit("blank"))
-        .when(F.col("_n_fields") < 3, F.lit("short_line"))
-        .when(F.col("timeid").isNull(), F.lit("bad_date"))
-        .when(F.col("value").isNull(), F.lit("bad_value"))
-        .otherwise(F.lit("reading"))
-    )
-    once = parsed.select("file_path", "line_no", "line", "timeid", "value", outcome.alias("outcome")).dropDuplicates(
-        ["file_path", "line_no"]
-    )
-    return once.select(
+        F.when(F.col("line_no") == 0, code["header"])
+        .when(F.col("line").isin("", "\r"), code["blank"])
+        .when(F.col("_n_fields") < 3, code["short_line"])
+        .when(F.col("timeid").isNull(), code["bad_date"])
+        .when(F.col("value").isNull(), code["bad_value"])
+        .otherwise(code["reading"])
+    )
+    coded = parsed.select("file_path", "line_no", "line", "timeid", "value", outcome.alias("_code")).withColumn(
+        "line", F.when(F.col("_code") >= OUTCOMES.index(QUARANTINE_REASONS[0]), F.col("line"))
+    )
+    if has_copies:
+        coded = coded.dropDuplicates(["file_path", "line_no", "line"])
+    return coded.select(
         "file_path",
         "line_no",
         "line",
         aircraft_from_file_name(file_name("file_path")).alias("aircraftid"),
         "timeid",
         "value",
-        "outcome",
+        F.get(F.array(*map(F.lit, OUTCOMES)), F.col("_code")).alias("outcome"),
     )
 
 
@@ -95,34 +102,29 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 
 
 def ingest_table(classified: DataFrame) -> DataFrame:
-    """Readings and quarantined lines as one table, partitioned by ``kind``.
+    """Readings and quarantined lines as one table, from one scan of the raw lines.
 
-    Writing this table once, partitioned by kind, stores both outputs from a
-    single scan of the raw lines; readers prune to the partition they need.
-    Header and blank lines are not stored.
+    Readings have no ``reason``; quarantined lines have one, and their text. Header
+    and blank lines are not stored.
     """
-    keep = classified.where(F.col("outcome").isin("reading", *QUARANTINE_REASONS))
     is_reading = F.col("outcome") == "reading"
-    return keep.select(
+    return classified.where(F.col("outcome").isin("reading", *QUARANTINE_REASONS)).select(
         "file_path",
         "line_no",
-        F.when(is_reading, F.col("aircraftid")).alias("aircraftid"),
-        F.when(is_reading, F.col("timeid")).alias("timeid"),
-        F.when(is_reading, F.col("value")).alias("value"),
-        F.when(~is_reading, F.col("line")).alias("line"),
+        *[F.when(is_reading, F.col(c)).alias(c) for c in ("aircraftid", "timeid", "value")],
+        "line",
         F.when(~is_reading, F.col("outcome")).alias("reason"),
-        F.when(is_reading, F.lit("reading")).otherwise(F.lit("quarantine")).alias("kind"),
     )
 
 
 def readings_from_ingest(table: DataFrame) -> DataFrame:
-    return table.where(F.col("kind") == "reading").select(
+    return table.where(F.col("reason").isNull()).select(
         "file_path", "line_no", "aircraftid", "timeid", "value"
     )
 
 
 def quarantine_from_ingest(table: DataFrame) -> DataFrame:
-    return table.where(F.col("kind") == "quarantine").select(
+    return table.where(F.col("reason").isNotNull()).select(
         "file_path", "line_no", "line", "reason"
     )
 

@@ -133,23 +133,6 @@ def horizon_days_distinct(expanded: DataFrame) -> DataFrame:
     return expanded.select(*KEY).distinct()
 
 
-def horizon_labels_by_expansion(
-    same_day: DataFrame, horizon_days: int = HORIZON_DAYS
-) -> DataFrame:
-    """The horizon label computed by expanding positives instead of a window.
-
-    Positives are expanded to their prior days, deduplicated and joined back;
-    a matched row becomes positive, features untouched, no row added. Equal
-    to ``horizon_labels`` with sample anchors; kept as its independent check.
-    """
-    reached = horizon_days_distinct(
-        expand_prior_days(positive_samples(same_day), horizon_days)
-    ).withColumn("_reached", F.lit(1))
-    joined = same_day.join(reached, list(KEY), "left")
-    label = F.greatest(F.col("label"), F.coalesce(F.col("_reached"), F.lit(0)))
-    return joined.select(*KEY, *FEATURES, label.cast("double").alias("label"))
-
-
 def unsampled_interruptions(
     days: DataFrame, daily: DataFrame, kpis: DataFrame
 ) -> DataFrame:

@@ -117,8 +117,8 @@ def fit(
 
 
 def save(model: PipelineModel, path: str) -> None:
-    """Replace the model folder at ``path``."""
-    model.write().overwrite().save(path)
+    """Write the model to the new folder ``path``; an existing one is an error."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

@@ -4,7 +4,8 @@ The stored training set is read once and cached for the 27 cross-validation
 fits and the refit; the data are aircraft-days, bounded by fleet size and
 calendar. Split and folds come from key hashes, so a rerun on the same input
 gives the same model. The tuned model, its feature order, the grid scores
-and the quality table are stored together and shared by every scoring job.
+and the quality table are stored as one run and shared by every scoring job. A run
+that fails leaves the last complete one in use.
 """
 
 from __future__ import annotations
@@ -30,61 +31,62 @@ def _quality_table(scored: DataFrame, score: str, area_name: str) -> DataFrame:
     return report.withColumnRenamed("area_under_pr", area_name)
 
 
-def run_training(spark: SparkSession, data_dir: str, store: TableStore) -> PipelineModel:
-    """Tune on the train split, store the model and report train and test quality."""
+def run_training(spark: SparkSession, data_dir: str) -> TableStore:
+    """Tune on the train split; store the model with its quality on train and test."""
     rows = weighted_rows(ensure_training_set(spark, data_dir)).persist()
     try:
-        tuned = model.tune(rows.where(F.col("split") == "train"))
-        model.save(tuned.model, store.path("model"))
-        grid = spark.createDataFrame(
-            [
-                (d, m, s, (d, m) == (tuned.best_max_depth, tuned.best_min_rows))
-                for d, m, s in tuned.grid
-            ],
-            "max_depth int, min_rows_per_node int, mean_f1 double, is_best boolean",
-        )
-        store.write(grid, "cv_grid")
-        scored = model.predict(tuned.model, rows, keep=(*KEY, "label", "split"))
-        quality = _quality_table(scored, "probability", "area_under_pr").select(
-            "split",
-            "n_rows",
-            "accuracy",
-            "recall",
-            "area_under_pr",
-            F.lit(tuned.best_max_depth).alias("best_max_depth"),
-            F.lit(tuned.best_min_rows).alias("best_min_rows"),
-        )
-        store.write(quality, "metrics")
+        with store_for(spark, data_dir).run("training_run") as results:
+            tuned = model.tune(rows.where(F.col("split") == "train"))
+            model.save(tuned.model, results.path("model"))
+            store_tuning(tuned, results)
+            scored = model.predict(tuned.model, rows, keep=(*KEY, "label", "split"))
+            quality = _quality_table(scored, "probability", "area_under_pr").select(
+                "split",
+                "n_rows",
+                "accuracy",
+                "recall",
+                "area_under_pr",
+                F.lit(tuned.best_max_depth).alias("best_max_depth"),
+                F.lit(tuned.best_min_rows).alias("best_min_rows"),
+            )
+            results.write(quality, "metrics")
     finally:
         rows.unpersist()
+    return results
+
+
+def store_tuning(tuned: model.TunedModel, results: TableStore) -> None:
+    """Store the grid scores and what the model was trained with."""
+    spark, best = results.spark, (tuned.best_max_depth, tuned.best_min_rows)
+    grid = spark.createDataFrame(
+        [(d, m, s, (d, m) == best) for d, m, s in tuned.grid],
+        "max_depth int, min_rows_per_node int, mean_f1 double, is_best boolean",
+    )
+    results.write(grid, "cv_grid")
     info = spark.createDataFrame(
-        [(list(FEATURES), tuned.best_max_depth, tuned.best_min_rows, SPLIT_SEED, FOLD_SEED)],
+        [(model.feature_order(tuned.model), *best, SPLIT_SEED, FOLD_SEED)],
         "features array<string>, best_max_depth int, best_min_rows int, "
         "split_seed int, fold_seed int",
     )
-    store.write(info, "model_info")
-    return tuned.model
+    results.write(info, "model_info")
 
 
 def ensure_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, TableStore]:
-    """The stored tuned model of ``data_dir``, trained first if absent."""
-    store = store_for(spark, data_dir)
-    if store.has("model_info"):
-        return model.load(store.path("model")), store
-    return run_training(spark, data_dir, store), store
+    """The tuned model of ``data_dir``, trained first if absent, and the results of
+    the run that made it."""
+    results = store_for(spark, data_dir).latest_run("training_run") or run_training(spark, data_dir)
+    return model.load(results.path("model")), results
 
 
 # ---------------------------------------------------------------- queries
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = store_for(spark, data_dir)
-    run_training(spark, data_dir, store)
-    return store.read("metrics")
+    return run_training(spark, data_dir).read("metrics")
 
 
 def cross_validation_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, store = ensure_model(spark, data_dir)
-    return store.read("cv_grid")
+    _, results = ensure_model(spark, data_dir)
+    return results.read("cv_grid")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,35 +129,35 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_as_coded(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Uniform weights, a random 80/20 split, random folds, and the area
     under PR ranked by each row's raw class-1 leaf weight."""
-    store = store_for(spark, data_dir)
     rows = sampling.with_class_weights(ensure_training_set(spark, data_dir), "uniform").persist()
     try:
-        train, test = rows.randomSplit([0.8, 0.2], seed=seed)
-        tuned = model.tune(train, fold_col=None, seed=seed)
-        model.save(tuned.model, store.path("model_as_coded"))
-        labelled = train.withColumn("split", F.lit("train")).unionByName(
-            test.withColumn("split", F.lit("test"))
-        )
-        scored = model.predict(tuned.model, labelled, keep=("label", "split"))
-        quality = _quality_table(scored, "raw_score", "area_under_pr_raw").select(
-            "split", "n_rows", "accuracy", "area_under_pr_raw"
-        )
-        store.write(quality, "metrics_as_coded")
+        with store_for(spark, data_dir).run("training_run_as_coded") as results:
+            train, test = rows.randomSplit([0.8, 0.2], seed=seed)
+            tuned = model.tune(train, fold_col=None, seed=seed)
+            model.save(tuned.model, results.path("model"))
+            labelled = train.withColumn("split", F.lit("train")).unionByName(
+                test.withColumn("split", F.lit("test"))
+            )
+            scored = model.predict(tuned.model, labelled, keep=("label", "split"))
+            quality = _quality_table(scored, "raw_score", "area_under_pr_raw").select(
+                "split", "n_rows", "accuracy", "area_under_pr_raw"
+            )
+            results.write(quality, "metrics")
     finally:
         rows.unpersist()
-    return store.read("metrics_as_coded")
+    return results.read("metrics")
 
 
 def decision_tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    tuned, store = ensure_model(spark, data_dir)
-    return model.tree_nodes(spark, store.path("model"), tuned)
+    tuned, results = ensure_model(spark, data_dir)
+    return model.tree_nodes(spark, results.path("model"), tuned)
 
 
 def save_and_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the tuned setting, replace a saved copy, reload it and compare
-    the predictions of both on every training row."""
-    _, store = ensure_model(spark, data_dir)
-    info = store.read("model_info").first()
+    """Refit the tuned setting, save it in place of the last copy, reload it and
+    compare the predictions of both on every training row."""
+    _, results = ensure_model(spark, data_dir)
+    info = results.read("model_info").first()
     rows = weighted_rows(ensure_training_set(spark, data_dir))
     fitted = model.fit(
         rows.where(F.col("split") == "train"),
@@ -163,9 +165,10 @@ def save_and_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
         maxDepth=info["best_max_depth"],
         minInstancesPerNode=info["best_min_rows"],
     )
-    path = store.path("model_roundtrip")
-    model.save(fitted, path)
-    reloaded = model.load(path)
+    store = store_for(spark, data_dir)
+    with store.run("model_copy") as copy:
+        model.save(fitted, copy.path("model"))
+    reloaded = model.load(store.latest_run("model_copy").path("model"))
     if model.feature_order(reloaded) != list(FEATURES):
         raise ValueError("reloaded model packs features in a different order")
     before = model.predict(fitted, rows, keep=KEY).withColumnRenamed(

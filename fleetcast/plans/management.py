@@ -4,7 +4,7 @@ reports to the stored, labelled aircraft-day training set.
 The build job runs as four stored steps, each a single Spark plan:
 
 1. ingest: classify every sensor line once; readings and quarantined lines
-   are written as one table partitioned by kind;
+   are written as one table;
 2. features: daily sensor means (partial aggregation per aircraft-day) inner
    joined with the KPIs on the exact key;
 3. rejected: joined rows with a NULL feature;
@@ -80,10 +80,9 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- stored steps
 
-def run_ingest(lines: DataFrame, store: TableStore) -> None:
+def run_ingest(lines: DataFrame, store: TableStore, has_copies: bool = True) -> None:
     """Classify all sensor lines once and store readings and quarantine."""
-    table = ingest.ingest_table(ingest.classify_sensor_lines(lines))
-    store.write(table, "ingest", partition_by=["kind"])
+    store.write(ingest.ingest_table(ingest.classify_sensor_lines(lines, has_copies)), "ingest")
 
 
 def ensure_ingest(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
@@ -145,11 +144,13 @@ def label_features(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def training_set_from(
-    lines: DataFrame, utilization: DataFrame, interruptions: DataFrame, store: TableStore
+    lines: DataFrame, utilization: DataFrame, interruptions: DataFrame, store: TableStore,
+    has_copies: bool = True,
 ) -> DataFrame:
     """The whole build from inputs of any source, such as a folder of sensor files
-    or tables read over JDBC; every step is stored in ``store``."""
-    run_ingest(lines, store)
+    or tables read over JDBC; every step is stored in ``store``. A folder of files has
+    no copies of lines, so ``has_copies`` can be False for it."""
+    run_ingest(lines, store, has_copies)
     run_features(feat.conform_kpis(utilization), store)
     return run_training_set(intr.interruption_days(intr.subsystem_reports(interruptions)), store)
 

@@ -89,9 +89,8 @@ def answer_requests(requests: DataFrame, tuned, stored_features: DataFrame) -> D
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per request, scored from the stored daily features."""
-    tuned, store = ensure_model(spark, data_dir)
-    stored = mgmt.ensure_features(spark, data_dir, store)
-    return answer_requests(read_table(spark, data_dir, "scoring_requests"), tuned, stored)
+    tuned, _ = ensure_model(spark, data_dir)
+    return answer_requests(read_table(spark, data_dir, "scoring_requests"), tuned, mgmt.features(spark, data_dir))
 
 
 def score_all_aircraft_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ build, so a changed input or library never reads stale results.
 
 Every write of a table goes to a new version folder and counts once complete.
 Results read earlier keep their version, and a failed write leaves the last one.
+Results that belong together, such as a model and its metrics, form one run: a folder
+of tables that becomes the latest only when all of it is written.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ import hashlib
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,25 +102,43 @@ class TableStore:
 
     def latest(self, name: str) -> str | None:
         """Folder of the last complete version of ``name``, if there is one."""
-        fs, pattern = _hadoop_fs(self.spark, f"{self.path(name)}/version-*/_SUCCESS")
-        found = [f.getPath().getParent().toString() for f in fs.globStatus(pattern) or []]
-        return max(found) if found else None
+        found = self.latest_of_each(name)
+        return found[0] if found else None
+
+    def latest_of_each(self, names: str) -> list[str]:
+        """Folders of the last complete versions of all tables that match ``names``."""
+        fs, pattern = _hadoop_fs(self.spark, f"{self.path(names)}/version-*/_SUCCESS")
+        versions = sorted(f.getPath().getParent().toString() for f in fs.globStatus(pattern) or [])
+        return list({v.rpartition("/")[0]: v for v in versions}.values())
 
     def has(self, name: str) -> bool:
         """True once a complete write of ``name`` has been committed."""
         return self.latest(name) is not None
 
-    def write(
-        self, df: DataFrame, name: str, partition_by: list[str] | None = None
-    ) -> str:
+    def new_version(self, name: str) -> str:
+        """A folder for the next version of ``name``, later than all before it."""
+        return f"{self.path(name)}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, df: DataFrame, name: str) -> str:
         """Make ``df`` the latest version of table ``name``; return its folder."""
-        version = f"{self.path(name)}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        writer = df.write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(version)
+        version = self.new_version(name)
+        df.write.parquet(version)
         return version
 
+    @contextmanager
+    def run(self, name: str) -> Iterator[TableStore]:
+        """A store for results that belong together. They become the latest run of
+        ``name`` at the end of the block, or never if it fails."""
+        results = TableStore(self.spark, self.new_version(name))
+        yield results
+        fs, done = _hadoop_fs(self.spark, f"{results.root}/_SUCCESS")
+        fs.create(done).close()
+
+    def latest_run(self, name: str) -> TableStore | None:
+        """The results of the last complete run of ``name``, if there is one."""
+        version = self.latest(name)
+        return version and TableStore(self.spark, version)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read table ``name``; a missing or unfinished table is an error."""
         version = self.latest(name)

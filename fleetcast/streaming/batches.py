@@ -1,7 +1,8 @@
 """Batch-versioned Parquet tables written by streaming sinks.
 
 A table is a folder of ``batch=<id>`` partitions. Appending tables are read
-whole; upserted tables keep, per key, the row of the highest batch id.
+whole; upserted tables keep, per key, the row of the highest batch id. A batch that is
+replayed after a failure is written anew, and only its last complete write counts.
 """
 
 from __future__ import annotations
@@ -10,23 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetcast.sources.store import path_exists
+from fleetcast.sources.store import TableStore
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Replace the output of batch ``batch_id``; a replay is idempotent."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root.rstrip('/')}/batch={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Make ``df`` the output of batch ``batch_id``; return the folder it is in."""
+    return TableStore(df.sparkSession, root).write(df, f"batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All rows of all batches, with their ``batch`` id; empty if none yet."""
     schema_with_batch = StructType([*schema.fields, StructField("batch", LongType())])
-    if not path_exists(spark, root):
+    folders = TableStore(spark, root).latest_of_each("batch=*")
+    if not folders:
         return spark.createDataFrame([], schema_with_batch)
-    return spark.read.schema(schema_with_batch).option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
+    return spark.read.schema(schema_with_batch).option("basePath", root).parquet(*folders)
 
 
 def latest_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFrame:

@@ -17,6 +17,8 @@ After all input, the table equals the batch build in any batching.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,16 +82,13 @@ def merge_batch(
         "starttime", "aircraftregistration", "subsystem"
     )
     days = intr.interruption_days(intr.subsystem_reports(reports))
-    write_batch(sums, _log(state_dir, "sums"), batch_id)
-    write_batch(kpis, _log(state_dir, "kpis"), batch_id)
-    write_batch(days, _log(state_dir, "days"), batch_id)
+    written = [
+        write_batch(part, _log(state_dir, name), batch_id)
+        for name, part in (("sums", sums), ("kpis", kpis), ("days", days))
+    ]
 
     upto = F.col("batch") <= batch_id
-    touched = (
-        spark.read.parquet(f"{_log(state_dir, 'sums')}/batch={batch_id}").select(*KEY)
-        .unionByName(spark.read.parquet(f"{_log(state_dir, 'kpis')}/batch={batch_id}").select(*KEY))
-        .unionByName(spark.read.parquet(f"{_log(state_dir, 'days')}/batch={batch_id}").select(*KEY))
-    )
+    touched = reduce(DataFrame.unionByName, [spark.read.parquet(folder).select(*KEY) for folder in written])
     affected = touched.select(
         "aircraftid",
         F.explode(F.sequence(F.date_sub("timeid", horizon_days - 1), F.col("timeid"))).alias("timeid"),

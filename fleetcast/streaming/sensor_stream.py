@@ -1,11 +1,15 @@
 """Continuous sensor ingest and daily means from arriving sensor files.
 
-The landing folder receives sensor lines (file_path, line_no, line) as
-Parquet files; each arriving file is processed once, however late it is.
+The landing folder receives sensor lines (file_path, line_no, line) as Parquet files,
+all lines of a sensor file in one of them. Each sensor file is processed once,
+however late it is: copies of its lines count once within a batch, and a file that an
+earlier batch had is left out. What a stream remembers is one row per sensor file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from fleetcast.config import KEY
 from fleetcast.operators import ingest
 from fleetcast.sources.tables import SCHEMAS
-from fleetcast.streaming.batches import latest_per_key, read_batches, write_batch
+from fleetcast.streaming.batches import read_batches, write_batch
 
 INGEST_SCHEMA = StructType(
     [
@@ -25,7 +29,6 @@ INGEST_SCHEMA = StructType(
         StructField("value", DoubleType()),
         StructField("line", SCHEMAS["sensor_lines"]["line"].dataType),
         StructField("reason", SCHEMAS["sensor_lines"]["line"].dataType),
-        StructField("kind", SCHEMAS["sensor_lines"]["line"].dataType),
     ]
 )
 
@@ -46,6 +49,37 @@ def sensor_line_stream(spark: SparkSession, landing_dir: str, max_files: int | N
     return reader.parquet(landing_dir)
 
 
+def unseen_files(batch: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
+    """The batch's lines of sensor files that no earlier batch had, which it notes."""
+    log = f"{output_dir.rstrip('/')}/files"
+    write_batch(batch.select("file_path").distinct(), log, batch_id)
+    known = read_batches(batch.sparkSession, log, StructType([SCHEMAS["sensor_lines"]["file_path"]]))
+    return batch.join(known.where(F.col("batch") < batch_id), "file_path", "left_anti")
+
+
+def _start(
+    spark: SparkSession, name: str, process: Callable[[DataFrame], DataFrame], landing_dir: str, output_dir: str,
+    checkpoint_dir: str, available_now: bool, max_files: int | None,
+) -> StreamingQuery:
+    """Write what ``process`` makes of each batch's classified lines."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        classified = ingest.classify_sensor_lines(unseen_files(batch, output_dir, batch_id))
+        write_batch(process(classified), f"{output_dir.rstrip('/')}/rows", batch_id)
+
+    writer = (
+        sensor_line_stream(spark, landing_dir, max_files)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.queryName(name).start()
+
+
+def _rows(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
+    return read_batches(spark, f"{output_dir.rstrip('/')}/rows", schema)
+
+
 def start_sensor_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -55,22 +89,22 @@ def start_sensor_ingest(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Append each batch's readings and quarantined lines to ``output_dir``."""
-    classified = ingest.classify_sensor_lines(sensor_line_stream(spark, landing_dir, max_files))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(ingest.ingest_table(batch), output_dir, batch_id, partition_by=["kind"])
-
-    writer = classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.queryName("sensor_ingest").start()
+    return _start(
+        spark, "sensor_ingest", ingest.ingest_table, landing_dir, output_dir, checkpoint_dir, available_now, max_files
+    )
 
 
 def ingested_readings(spark: SparkSession, output_dir: str) -> DataFrame:
-    return ingest.readings_from_ingest(read_batches(spark, output_dir, INGEST_SCHEMA))
+    return ingest.readings_from_ingest(_rows(spark, output_dir, INGEST_SCHEMA))
 
 
 def ingested_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    return ingest.quarantine_from_ingest(read_batches(spark, output_dir, INGEST_SCHEMA))
+    return ingest.quarantine_from_ingest(_rows(spark, output_dir, INGEST_SCHEMA))
+
+
+def daily_sums(readings: DataFrame) -> DataFrame:
+    """Sum and number of readings per aircraft-day, which add up over batches."""
+    return readings.groupBy(*KEY).agg(F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("n_readings"))
 
 
 def start_daily_means(
@@ -81,38 +115,23 @@ def start_daily_means(
     available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-day sums and counts in streaming state; write updated days.
+    """Append the sums and counts that each batch adds to its aircraft-days.
 
-    There is no watermark: a file arriving months late still updates the
-    days it touches. The state holds one row per aircraft-day; for a large
-    fleet, run it on the RocksDB state store.
+    A file arriving months late still updates the days it touches.
     """
-    readings = ingest.sensor_readings(
-        ingest.classify_sensor_lines(sensor_line_stream(spark, landing_dir, max_files))
-    )
-    sums = readings.groupBy(*KEY).agg(
-        F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("n_readings")
+    return _start(
+        spark, "daily_means", lambda classified: daily_sums(ingest.sensor_readings(classified)),
+        landing_dir, output_dir, checkpoint_dir, available_now, max_files,
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output_dir, batch_id)
-
-    writer = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.queryName("daily_means").start()
-
 
 def current_daily_means(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest sum and count of every day, as the daily mean."""
-    latest = latest_per_key(
-        read_batches(spark, output_dir, MEANS_SCHEMA), list(KEY), ["value_sum", "n_readings"]
-    )
-    return latest.select(
-        *KEY,
-        (F.col("value_sum") / F.col("n_readings")).alias("Sensor_avg"),
-        F.col("n_readings").cast("long").alias("n_readings"),
+    """The mean of every day over all batches."""
+    return (
+        _rows(spark, output_dir, MEANS_SCHEMA)
+        .groupBy(*KEY)
+        .agg(
+            (F.sum("value_sum") / F.sum("n_readings")).alias("Sensor_avg"),
+            F.sum("n_readings").alias("n_readings"),
+        )
     )

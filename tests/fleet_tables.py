@@ -66,3 +66,8 @@ def assert_same_rows(spark_df, con, sql, columns=None):
     want = rows_of_duck(con, sql, columns)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     assert got == want
+
+
+def plan_of(df):
+    """The physical plan before execution, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from fleetcast.config import KEY
 from fleetcast.operators import features as feat
 from fleetcast.operators import ingest, interruptions, labels, sampling
 
@@ -45,11 +46,18 @@ def test_fan_out_repeats_rows_per_report(parts):
     assert counts == {(a, d): n for a, d, _, _, _, n in golden.EXPECTED}
 
 
+def labels_by_expansion(same_day):
+    """The horizon label by joining back the days that each positive reaches."""
+    reached = labels.horizon_days_distinct(labels.expand_prior_days(labels.positive_samples(same_day)))
+    joined = same_day.join(reached.withColumn("reached", F.lit(1)), list(KEY), "left")
+    return joined.withColumn("label", F.greatest("label", F.coalesce("reached", F.lit(0))).cast("double"))
+
+
 def test_window_equals_expansion(parts):
     complete, days = parts
     same_day = labels.same_day_labels(complete, days)
     window = _labels(labels.horizon_labels(complete, days))
-    expansion = _labels(labels.horizon_labels_by_expansion(same_day))
+    expansion = _labels(labels_by_expansion(same_day))
     assert window == expansion
 
 

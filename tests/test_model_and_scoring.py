@@ -129,3 +129,24 @@ def test_stored_training_set_errors_when_missing(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="empty-store-"))
     with pytest.raises(FileNotFoundError):
         management.read_training_set(store)
+
+
+def test_a_failed_training_run_leaves_the_last_model(spark, monkeypatch):
+    d = data_dir("sf0.001")
+    before = analysis.train_and_evaluate(spark, d)
+    tuned, results = analysis.ensure_model(spark, d)
+    held = analysis.decision_tree_structure(spark, d)
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("made to fail after the model is saved")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(analysis, "_quality_table", fail)
+        with pytest.raises(RuntimeError, match="made to fail"):
+            analysis.train_and_evaluate(spark, d)
+    after, still = analysis.ensure_model(spark, d)
+    assert still.root == results.root and after.stages[-1].uid == tuned.stages[-1].uid
+    assert still.read("metrics").collect() == before.collect()
+    analysis.train_and_evaluate(spark, d)
+    assert analysis.ensure_model(spark, d)[1].root != results.root
+    assert held.count() >= 1 and before.count() == 2

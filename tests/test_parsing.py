@@ -6,9 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+from fleet_tables import data_dir, plan_of
 from fleetcast.operators import ingest
 from fleetcast.sources.sensor_files import read_sensor_directory
-from fleetcast.sources.tables import SCHEMAS
+from fleetcast.sources.tables import SCHEMAS, read_table
 
 # (line, expected outcome, expected day, expected value)
 CASES = [
@@ -53,9 +54,6 @@ def test_line_rules(spark):
 
 
 def test_every_line_has_exactly_one_outcome(spark):
-    from fleet_tables import data_dir
-    from fleetcast.sources.tables import read_table
-
     lines = read_table(spark, data_dir("odd"), "sensor_lines")
     classified = ingest.classify_sensor_lines(lines)
     assert classified.where("outcome IS NULL").count() == 0
@@ -96,6 +94,24 @@ def test_directory_reader_keeps_line_numbers(spark):
     assert ("XY-CCC", "reading") not in outcomes
 
 
+def assert_text_stays_in_its_task(lines):
+    """Joined to block offsets by broadcast; only those offsets are shuffled."""
+    plan = plan_of(ingest.ingest_table(ingest.classify_sensor_lines(lines, has_copies=False)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_removing_copies_needs_no_sort(spark):
+    plan = plan_of(ingest.ingest_table(ingest.classify_sensor_lines(read_table(spark, data_dir("sf0.01"), "sensor_lines"))))
+    assert "Sort" not in plan and plan.count("Exchange") == 1
+
+
+def test_only_bad_lines_carry_their_text(spark):
+    classified = ingest.classify_sensor_lines(read_table(spark, data_dir("sf0.01"), "sensor_lines"))
+    bad = classified["outcome"].isin(*ingest.QUARANTINE_REASONS)
+    assert classified.where(bad != classified["line"].isNotNull()).count() == 0
+
+
 def test_large_files_are_numbered_across_blocks(spark, tmp_path):
     texts = {f"f{n}-XY-AAA.csv": [f"{i};{'x' * (i % 7)}" for i in range(n)] for n in (1, 2, 40, 300)}
     for name, rows in texts.items():
@@ -106,7 +122,8 @@ def test_large_files_are_numbered_across_blocks(spark, tmp_path):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        lines = read_sensor_directory(spark, str(tmp_path))
+        lines = read_sensor_directory(spark, str(tmp_path), whole_file_bytes=200)
+        assert_text_stays_in_its_task(lines)
         got = {(os.path.basename(r.file_path), r.line_no, r.line) for r in lines.collect()}
         assert lines.count() == len(got)
     finally:
