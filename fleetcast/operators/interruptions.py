@@ -62,10 +62,11 @@ def late_reports(
 
 
 def near_miss_registrations(events: DataFrame, known_aircraft: DataFrame) -> DataFrame:
-    """Registrations that match no known aircraft exactly but do once upper-
+    """Registrations that match no known aircraft exactly but do once both are upper-
     cased and trimmed, with the aircraft they mean and their report count.
 
-    The exact-match label join drops these reports; this shows how many.
+    The exact-match label join drops these reports; this shows how many. Of several
+    known aircraft that differ only so, the first in order is named.
     """
     known = known_aircraft.select("aircraftid").distinct()
     typed = events.groupBy("aircraftregistration").agg(F.count(F.lit(1)).alias("n_reports"))
@@ -74,7 +75,7 @@ def near_miss_registrations(events: DataFrame, known_aircraft: DataFrame) -> Dat
         "aircraftregistration",
         "left_anti",
     )
-    cleaned = unmatched.withColumn("aircraftid", F.upper(F.trim("aircraftregistration")))
-    return cleaned.join(known, "aircraftid", "inner").select(
+    meant = known.groupBy(F.upper(F.trim("aircraftid")).alias("_clean")).agg(F.min("aircraftid").alias("aircraftid"))
+    return unmatched.withColumn("_clean", F.upper(F.trim("aircraftregistration"))).join(meant, "_clean").select(
         "aircraftregistration", "aircraftid", "n_reports"
     )

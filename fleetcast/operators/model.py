@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,32 +52,20 @@ class TunedModel:
     best_min_rows: int
 
 
-def tune(
+def cross_validate(
     train: DataFrame,
-    features: tuple[str, ...] = FEATURES,
-    max_depths: tuple[int, ...] = MAX_DEPTHS,
-    min_rows: tuple[int, ...] = MIN_ROWS_PER_NODE,
+    pipeline: Estimator,
+    grid: list[dict],
     num_folds: int = NUM_FOLDS,
     fold_col: str | None = "fold",
-    weight_col: str | None = "weight",
     parallelism: int = 9,
     seed: int = TREE_SEED,
-) -> TunedModel:
-    """Grid search over depth x minimum rows per node by k-fold CV.
+) -> CrossValidatorModel:
+    """Score every setting of ``grid`` by k-fold CV and refit the best on all of ``train``.
 
     With ``fold_col`` the folds are the given column (repeatable); without
-    it CrossValidator draws random folds from ``seed``. The setting with the
-    highest mean F1 wins, the first in grid order (depth, then minimum rows)
-    on ties, and is refitted on all of ``train``.
+    it CrossValidator draws random folds from ``seed``. The first setting wins on ties.
     """
-    dt = tree(weight_col, seed)
-    pipeline = Pipeline(stages=[assembler(features), dt])
-    grid = (
-        ParamGridBuilder()
-        .addGrid(dt.maxDepth, list(max_depths))
-        .addGrid(dt.minInstancesPerNode, list(min_rows))
-        .build()
-    )
     cv_args = dict(
         estimator=pipeline,
         estimatorParamMaps=grid,
@@ -90,9 +78,36 @@ def tune(
         cv_args["foldCol"] = fold_col
     cached = train.persist()
     try:
-        cv_model = CrossValidator(**cv_args).fit(cached)
+        return CrossValidator(**cv_args).fit(cached)
     finally:
         cached.unpersist()
+
+
+def tune(
+    train: DataFrame,
+    features: tuple[str, ...] = FEATURES,
+    max_depths: tuple[int, ...] = MAX_DEPTHS,
+    min_rows: tuple[int, ...] = MIN_ROWS_PER_NODE,
+    fold_col: str | None = "fold",
+    weight_col: str | None = "weight",
+    seed: int = TREE_SEED,
+    prepare: tuple[Transformer, ...] = (),
+) -> TunedModel:
+    """Grid search over depth x minimum rows per node by k-fold CV.
+
+    The setting with the highest mean F1 wins, the first in grid order (depth, then
+    minimum rows) on ties. ``prepare`` are steps that derive features; they are saved
+    with the model.
+    """
+    dt = tree(weight_col, seed)
+    pipeline = Pipeline(stages=[*prepare, assembler(features), dt])
+    grid = (
+        ParamGridBuilder()
+        .addGrid(dt.maxDepth, list(max_depths))
+        .addGrid(dt.minInstancesPerNode, list(min_rows))
+        .build()
+    )
+    cv_model = cross_validate(train, pipeline, grid, fold_col=fold_col, seed=seed)
     scores = [
         (pm[dt.maxDepth], pm[dt.minInstancesPerNode], float(m))
         for pm, m in zip(grid, cv_model.avgMetrics)
@@ -126,7 +141,8 @@ def load(path: str) -> PipelineModel:
 
 
 def feature_order(model: PipelineModel) -> list[str]:
-    return list(model.stages[0].getInputCols())
+    packing = next(s for s in model.stages if isinstance(s, VectorAssembler))
+    return list(packing.getInputCols())
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

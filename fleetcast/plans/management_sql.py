@@ -259,7 +259,7 @@ WITH fleet AS (
   SELECT aircraftid FROM aircraft_utilization WHERE aircraftid IS NOT NULL),
 typed AS (
   SELECT aircraftregistration, count(*) AS n_reports FROM operation_interruption GROUP BY 1)
-SELECT t.aircraftregistration, upper(trim(t.aircraftregistration)) AS aircraftid, t.n_reports
-FROM typed t
+SELECT t.aircraftregistration, min(f.aircraftid) AS aircraftid, any_value(t.n_reports) AS n_reports
+FROM typed t JOIN fleet f ON upper(trim(t.aircraftregistration)) = upper(trim(f.aircraftid))
 WHERE t.aircraftregistration NOT IN (SELECT aircraftid FROM fleet)
-  AND upper(trim(t.aircraftregistration)) IN (SELECT aircraftid FROM fleet)"""
+GROUP BY t.aircraftregistration"""

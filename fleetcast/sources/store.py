@@ -107,7 +107,7 @@ class TableStore:
 
     def latest_of_each(self, names: str) -> list[str]:
         """Folders of the last complete versions of all tables that match ``names``."""
-        fs, pattern = _hadoop_fs(self.spark, f"{self.path(names)}/version-*/_SUCCESS")
+        fs, pattern = _hadoop_fs(self.spark, f"{self.path(names)}/version=*/_SUCCESS")
         versions = sorted(f.getPath().getParent().toString() for f in fs.globStatus(pattern) or [])
         return list({v.rpartition("/")[0]: v for v in versions}.values())
 
@@ -117,12 +117,12 @@ class TableStore:
 
     def new_version(self, name: str) -> str:
         """A folder for the next version of ``name``, later than all before it."""
-        return f"{self.path(name)}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path(name)}/version={time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
-    def write(self, df: DataFrame, name: str) -> str:
+    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> str:
         """Make ``df`` the latest version of table ``name``; return its folder."""
         version = self.new_version(name)
-        df.write.parquet(version)
+        df.write.partitionBy(*partition_by).parquet(version)
         return version
 
     @contextmanager
@@ -160,6 +160,7 @@ def store_for(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ())
         "aircraft_utilization",
         "operation_interruption",
         "scoring_requests",
+        "aircraft_register",
     )
     parts = [data_dir.rstrip("/"), library_build()]
     parts += [_file_signature(spark, table_path(data_dir, n)) for n in names]

@@ -60,6 +60,10 @@ SCHEMAS: dict[str, StructType] = {
         ("day", StringType()),
         ("requested_at", TimestampNTZType()),
     ),
+    # Master data of the operator's aircraft.
+    "aircraft_register": _schema(
+        ("aircraftid", StringType()), ("aircraft_type", StringType()), ("fleet", StringType())
+    ),
 }
 
 

@@ -7,7 +7,8 @@ utilization rows (``'utilization'``) and interruption reports
 1. appends its daily sensor sums, KPI rows and interruption days to logs;
 2. finds the touched aircraft-days and, because a new anchor relabels the
    six days before it, expands each touched day to itself and those six;
-3. recomputes features and labels of exactly those days from the logs;
+3. recomputes features and labels of exactly those days from the logs, of which it
+   reads only the months around them;
 4. upserts them into the training table by (timeid, aircraftid).
 
 A key enters the set once it has a reading and a complete KPI row and never
@@ -30,7 +31,7 @@ from fleetcast.operators import ingest
 from fleetcast.operators import interruptions as intr
 from fleetcast.operators import labels
 from fleetcast.sources.tables import SCHEMAS
-from fleetcast.streaming.batches import latest_per_key, read_batches, write_batch
+from fleetcast.streaming.batches import Log, latest_per_key
 
 _L, _U, _I = SCHEMAS["sensor_lines"], SCHEMAS["aircraft_utilization"], SCHEMAS["operation_interruption"]
 
@@ -62,8 +63,23 @@ _TABLE = StructType(
 )
 
 
-def _log(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+def _sum_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY).agg(F.sum("value_sum").alias("value_sum"), F.sum("n").alias("n"))
+
+
+def _count_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY).agg(F.sum("n_events").alias("n_events"))
+
+
+def logs(state_dir: str) -> dict[str, Log]:
+    """What the merge keeps: daily sums, KPI rows, interruption days and the table."""
+    root = state_dir.rstrip("/")
+    return {
+        "sums": Log(f"{root}/sums", _SUMS, _sum_up),
+        "kpis": Log(f"{root}/kpis", _KPIS, lambda rows: latest_per_key(rows, list(KEY), list(KPIS))),
+        "days": Log(f"{root}/days", _DAYS, _count_up),
+        "table": Log(f"{root}/table", _TABLE, lambda rows: latest_per_key(rows, list(KEY), [*FEATURES, "label"])),
+    }
 
 
 def merge_batch(
@@ -71,52 +87,45 @@ def merge_batch(
     horizon_days: int = HORIZON_DAYS,
 ) -> None:
     """Apply one batch of arrivals to the logs and upsert the touched days."""
-    src = F.col("source")
-    lines = batch.where(src == "sensor").select("file_path", "line_no", "line")
-    readings = ingest.sensor_readings(ingest.classify_sensor_lines(lines))
-    sums = readings.groupBy(*KEY).agg(
-        F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("n")
-    )
-    kpis = feat.conform_kpis(batch.where(src == "utilization").select(*KEY, *KPIS))
-    reports = batch.where(src == "interruption").select(
-        "starttime", "aircraftregistration", "subsystem"
+    kept = logs(state_dir)
+    batch = batch.persist()
+    try:
+        src = F.col("source")
+        lines = batch.where(src == "sensor").select("file_path", "line_no", "line")
+        readings = ingest.sensor_readings(ingest.classify_sensor_lines(lines))
+        sums = readings.groupBy(*KEY).agg(
+            F.sum("value").alias("value_sum"), F.count(F.lit(1)).alias("n")
+        )
+        kpis = feat.conform_kpis(batch.where(src == "utilization").select(*KEY, *KPIS))
+        reports = batch.where(src == "interruption").select(
+            "starttime", "aircraftregistration", "subsystem"
+        )
+        days = intr.interruption_days(intr.subsystem_reports(reports))
+        written = [kept[name].append(part, batch_id) for name, part in (("sums", sums), ("kpis", kpis), ("days", days))]
+    finally:
+        batch.unpersist()
+
+    touched = reduce(
+        DataFrame.unionByName,
+        [spark.read.schema(StructType([_U["timeid"], _U["aircraftid"]])).parquet(folder).select(*KEY) for folder in written],
     )
-    days = intr.interruption_days(intr.subsystem_reports(reports))
-    written = [
-        write_batch(part, _log(state_dir, name), batch_id)
-        for name, part in (("sums", sums), ("kpis", kpis), ("days", days))
-    ]
+    reach = horizon_days - 1
 
-    upto = F.col("batch") <= batch_id
-    touched = reduce(DataFrame.unionByName, [spark.read.parquet(folder).select(*KEY) for folder in written])
-    affected = touched.select(
-        "aircraftid",
-        F.explode(F.sequence(F.date_sub("timeid", horizon_days - 1), F.col("timeid"))).alias("timeid"),
-    ).distinct()
+    def around(before: int, after: int) -> DataFrame:
+        every = F.sequence(F.date_sub("timeid", before), F.date_add("timeid", after))
+        return touched.select("aircraftid", F.explode(every).alias("timeid")).distinct()
 
-    all_days = (
-        read_batches(spark, _log(state_dir, "days"), _DAYS).where(upto)
-        .groupBy(*KEY).agg(F.sum("n_events").alias("n_events"))
-    )
-    need = affected.unionByName(all_days.select("aircraftid", "timeid")).distinct()
-    all_sums = (
-        read_batches(spark, _log(state_dir, "sums"), _SUMS).where(upto)
-        .join(need, list(KEY), "left_semi")
-        .groupBy(*KEY)
-        .agg((F.sum("value_sum") / F.sum("n")).alias("Sensor_avg"))
-    )
-    all_kpis = latest_per_key(
-        read_batches(spark, _log(state_dir, "kpis"), _KPIS).where(upto).join(need, list(KEY), "left_semi"),
-        list(KEY),
-        list(KPIS),
-    )
-    complete = feat.complete_rows(feat.join_features(all_sums, all_kpis))
-    relabelled = labels.horizon_labels(complete, all_days, horizon_days)
-    write_batch(
-        relabelled.join(affected, list(KEY), "left_semi").select(*_TABLE.fieldNames()),
-        _log(state_dir, "table"),
-        batch_id,
-    )
+    # A label looks ``reach`` days ahead, so the days after a touched one matter too.
+    affected, needed = around(reach, 0), around(reach, reach)
+    months = [m for (m,) in needed.select(F.date_format("timeid", "yyyy-MM")).distinct().collect()]
+
+    def current(name: str) -> DataFrame:
+        return kept[name].read(spark, upto=batch_id, months=months).join(needed, list(KEY), "left_semi")
+
+    means = current("sums").select(*KEY, (F.col("value_sum") / F.col("n")).alias("Sensor_avg"))
+    complete = feat.complete_rows(feat.join_features(means, current("kpis")))
+    relabelled = labels.horizon_labels(complete, current("days"), horizon_days)
+    kept["table"].append(relabelled.join(affected, list(KEY), "left_semi"), batch_id)
 
 
 def start_training_set_merge(
@@ -138,5 +147,4 @@ def start_training_set_merge(
 
 def current_training_set(spark: SparkSession, state_dir: str) -> DataFrame:
     """The upserted table: per key, the row of its latest batch."""
-    versions = read_batches(spark, _log(state_dir, "table"), _TABLE)
-    return latest_per_key(versions, list(KEY), [*FEATURES, "label"])
+    return logs(state_dir)["table"].read(spark)

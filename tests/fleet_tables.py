@@ -16,6 +16,7 @@ TABLES = (
     "aircraft_utilization",
     "operation_interruption",
     "scoring_requests",
+    "aircraft_register",
 )
 
 

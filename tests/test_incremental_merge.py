@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from functools import partialmethod
 
 import pytest
 
 from fleetcast.streaming import merge
+from fleetcast.streaming.batches import Log
 
 import golden
 
@@ -68,3 +70,12 @@ def test_late_file_and_replayed_batch(spark, inputs):
         for r in merge.current_training_set(spark, state).collect()
     )
     assert got == EXPECTED
+
+
+def test_many_small_batches_with_summaries(spark, inputs, monkeypatch):
+    """Sensor files in three batches, with a summary after every second batch."""
+    monkeypatch.setattr(Log, "__init__", partialmethod(Log.__init__, compact_every=2))
+    lines, kpis, reports = inputs
+    files = [f for (f,) in lines.select("file_path").distinct().orderBy("file_path").collect()]
+    batches = [kpis, reports, *[lines.where(lines.file_path.isin(files[k::3])) for k in range(3)]]
+    assert _apply(spark, batches) == EXPECTED
