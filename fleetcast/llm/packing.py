@@ -26,68 +26,63 @@ from fleetcast.llm.common import durable
 PIECES = "id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-class WordCache(dict):
-    """Token ids of white-space separated words, as little-endian bytes.
-
-    The tokenizer drops white space and never joins words, so a text's ids are
-    its words' ids in order. The pipeline's steps (lower-casing, splitting,
-    merging) cost far more than a lookup, and letters are most of a corpus:
-    runs of Latin letters go straight to the merge model, everything else takes
-    the full pipeline. A full cache becomes the old one and a new one begins; words
-    still in use move over, so common words are never looked up anew.
+class TokenCache(dict):
+    """Token ids of pieces of text, as little-endian bytes.
+
+    The tokenizer drops white space and never joins letters with other characters, so a
+    text's ids are the ids of its runs of letters and of other characters, in order. The
+    pipeline's steps (lower-casing, splitting, merging) cost far more than a lookup, and
+    letters are most of a corpus: runs of Latin letters go straight to the merge model.
+    Words with characters of other scripts take the full pipeline whole. A full cache
+    becomes the old one and a new one begins; pieces still in use move over, so common
+    ones are never looked up anew.
     """
 
     LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-    PLAIN = re.compile(rf"[{LETTERS}!\"#$%&()*+,\-./0-9:;=?@\[\\\]^_`{{|}}~]*")
-    RUNS = re.compile(rf"[{LETTERS}]+|[^{LETTERS}]+")
-
-    def __init__(self, tokenizer: Tokenizer, width: str, most: int = 150_000) -> None:
+    OTHERS = r"!\"#$%&()*+,\-./0-9:;=?@\[\\\]^_`{|}~"
+    WHITE = r"\x20\x09-\x0D"
+    PLAIN = re.compile(f"[{LETTERS}{OTHERS}{WHITE}]*")
+    RUNS = re.compile(f"[{LETTERS}]+|[{OTHERS}]+")
+    LETTER_RUN = re.compile(f"[{LETTERS}]+")
+    WORDS = re.compile(f"[^{WHITE}]+")
+
+    def __init__(self, tokenizer: Tokenizer, width: str, most: int = 300_000) -> None:
         self.tokenizer, self.model, self.width, self.most = tokenizer, tokenizer.model, width, most
-        self.old: dict[bytes, bytes] = {}
-        self.runs: dict[str, bytes] = {}
-        self.old_runs: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.spelled = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
 
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.width).tobytes()
 
-    def run(self, run: str) -> bytes:
-        found = self.runs.get(run)
+    def __missing__(self, piece: str) -> bytes:
+        found = self.old.get(piece)
         if found is None:
-            found = self.old_runs.get(run)
-            if found is None and run.isalpha():
-                found = self.pack([t.id for t in self.model.tokenize(run.translate(self.spelled))])
-            elif found is None:
-                found = self.pack(self.tokenizer.encode(run, add_special_tokens=False).ids)
-            if len(self.runs) >= self.most:
-                self.old_runs, self.runs = self.runs, {}
-            self.runs[run] = found
-        return found
-
-    def __missing__(self, word: bytes) -> bytes:
-        found = self.old.get(word)
-        if found is None:
-            text = word.decode()
-            if self.PLAIN.fullmatch(text):
-                found = b"".join(map(self.run, self.RUNS.findall(text.lower())))
+            if self.LETTER_RUN.fullmatch(piece):
+                found = self.pack([t.id for t in self.model.tokenize(piece.translate(self.spelled))])
             else:
-                found = self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+                found = self.pack(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         if len(self) >= self.most:
             self.old = dict(self)
             self.clear()
-        self[word] = found
+        self[piece] = found
         return found
 
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if self.PLAIN.fullmatch(text):
+            return b"".join(map(self.__getitem__, self.RUNS.findall(text.lower())))
+        return b"".join([self.encode(w) if self.PLAIN.fullmatch(w) else self[w] for w in self.WORDS.findall(text)])
+
 
 #: One cache per tokenizer in each Python worker, kept between its tasks.
-_CACHES: dict[str, WordCache] = {}
+_CACHES: dict[str, TokenCache] = {}
 
 
-def _word_ids(path: str) -> WordCache:
+def _token_cache(path: str) -> TokenCache:
     if path not in _CACHES:
         tokenizer = Tokenizer.from_file(path)
-        _CACHES[path] = WordCache(tokenizer, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        _CACHES[path] = TokenCache(tokenizer, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
     return _CACHES[path]
 
 
@@ -101,15 +96,15 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 1, id: str = "doc_id
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(tokenizer)
-        end = words.pack([end_id])
+        cache = _token_cache(tokenizer)
+        end = cache.pack([end_id])
         for batch in batches:
-            ids = [b"".join(map(words.__getitem__, (t.as_py() or b"").split())) + end for t in batch["text"]]
+            ids = [cache.encode(t.as_py() or "") + end for t in batch["text"]]
             yield pa.RecordBatch.from_pydict({"id": batch["id"], "ids": pa.array(ids, pa.binary()), "n": [len(x) // len(end) for x in ids]})
         # The worker lives on; what its batches took goes back before the next task.
         pa.default_memory_pool().release_unused()
 
-    rows = docs.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text"))
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(encoded, "id bigint, ids binary, n bigint")
 
 
