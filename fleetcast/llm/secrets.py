@@ -63,17 +63,19 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
         count = F.length(inside) - F.length(F.replace(inside, char, F.lit("")))
         return weight(count + 1) - weight(count)
 
-    def step(state: Column, i: Column) -> Column:
-        left = F.greatest(i - window + 1, F.lit(0))
-        shared = string.substr(left + 1, i - left)
-        leaves = F.when(i >= window, change(shared, string.substr(i - window + 1, F.lit(1)))).otherwise(0.0)
-        total = state["total"] - leaves + change(shared, string.substr(i + 1, F.lit(1)))
-        return let(total, lambda t: F.struct(
-            t.alias("total"), F.when(i >= window - 1, F.greatest(state["best"], F.log2(F.lit(float(window))) - t / window)).otherwise(state["best"]).alias("best")
+    def step(state: Column, char: Column) -> Column:
+        full = F.length(state["inside"]) == window
+        shared = F.when(full, F.substring(state["inside"], 2, window)).otherwise(state["inside"])
+        leaves = F.when(full, change(shared, F.left(state["inside"], F.lit(1)))).otherwise(0.0)
+        total = state["total"] - leaves + change(shared, char)
+        return let(F.struct(total.alias("total"), F.concat(shared, char).alias("inside")), lambda new: F.struct(
+            new["total"].alias("total"), new["inside"].alias("inside"),
+            F.when(F.length(new["inside"]) == window, F.greatest(state["best"], F.log2(F.lit(float(window))) - new["total"] / window))
+            .otherwise(state["best"]).alias("best"),
         ))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(string) - 1), start, step, lambda s: s["best"])
+    start = F.struct(F.lit(0.0).alias("total"), F.lit("").alias("inside"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.split(string, ""), start, step, lambda s: s["best"])
 
 
 def secret_spans(text: Column, hex_bits: float = 3.0, mixed_bits: float = 3.7, single_case_bits: float = 3.3) -> Column:
