@@ -5,7 +5,8 @@ again as neighbours or with one word between them, and close together. How many
 pairs a copy keeps at least follows from its score, so edited copies are never
 passed over for the sake of speed. Where enough pairs agree, the item is aligned
 with the passage by the Smith-Waterman algorithm over words. Edited and
-paraphrased copies keep most of their score.
+paraphrased copies keep most of their score. Short items share a few words with any
+text, so they need a closer match, and items of one or two words a text of their own.
 
 Items are taken in blocks of bounded size. All blocks are searched in one pass over
 the documents.
@@ -29,8 +30,10 @@ WORD = re.compile(r"\w+")
 #: Characters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
 ANY_UNSPACED, WORD_OR_CHARACTER = re.compile(UNSPACED), re.compile(rf"(?=\w){UNSPACED}|(?:(?!{UNSPACED})\w)+")
-#: Words in the shortest item, items in a block.
+#: Words in the shortest item that is searched for within texts, items in a block.
 SHORTEST, BLOCK = 3, 20_000
+#: Equal words, less the edits, that a match has at least, or all words of the item.
+LEAST_MATCH = 4.5
 FOUND = "array<struct<item_id:bigint,score:double,first_word:int,n_words:int>>"
 
 
@@ -46,17 +49,22 @@ class Items:
 
     min_score: float
     ids: list[int] = field(default_factory=list)
+    short: dict[tuple[str, ...], list[int]] = field(default_factory=dict)
     words: list[np.ndarray] = field(default_factory=list)
     numbers: dict[str, int] = field(default_factory=dict)
 
     def add(self, id: int, text: str) -> None:
-        found = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in split_words(text)]
+        found = split_words(text)
         if len(found) >= SHORTEST:
             self.ids.append(id)
-            self.words.append(np.array(found, np.int64))
+            self.words.append(np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in found], np.int64))
+        elif found:
+            self.short.setdefault(tuple(found), []).append(id)
 
     def index(self) -> None:
         """Note which items have each pair, and where."""
+        if not self.ids:
+            return
         own = [self._own_pairs(w) for w in self.words]
         keys = np.concatenate([k for k, _ in own])
         order = np.argsort(keys, kind="stable")
@@ -72,21 +80,25 @@ class Items:
             keys, offsets = np.append(keys, self._keys(words, 2)), np.append(offsets, 0)
         return keys, offsets
 
+    def least_score(self, length: int) -> float:
+        """The score from which a passage counts as a copy of an item of this length."""
+        return max(self.min_score, min(1.0, LEAST_MATCH / length))
+
     def _least_pairs(self, length: int) -> int:
-        """How many pairs a passage keeps if it scores ``min_score``.
+        """How many pairs a passage keeps if it has the least score.
 
         A changed or missing word costs 1.5 and breaks two pairs, two extra words
         in one place cost 1 and break one; one extra word breaks none.
         """
-        return max(1, math.ceil(length - 1 - (1 - self.min_score) * length * 4 / 3 - 1e-9))
+        return max(1, math.ceil(length - 1 - (1 - self.least_score(length)) * length * 4 / 3 - 1e-9))
 
     def drift(self, length: int) -> int:
-        """How many words a passage that scores ``min_score`` has too many or too few."""
-        return max(0, math.floor(2 * (1 - self.min_score) * length + 1e-9))
+        """How many words a passage with the least score has too many or too few."""
+        return max(0, math.floor(2 * (1 - self.least_score(length)) * length + 1e-9))
 
-    def encode(self, text: str) -> np.ndarray:
-        """Word numbers of a text, 0 for words that no item has."""
-        return np.fromiter(map(self.numbers.get, split_words(text), repeat(0)), np.int64)
+    def encode(self, words: list[str]) -> np.ndarray:
+        """Word numbers, 0 for words that no item has."""
+        return np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64)
 
     def _keys(self, words: np.ndarray, apart: int) -> np.ndarray:
         return words[:-apart] * (len(self.numbers) + 1) + words[apart:]
@@ -111,7 +123,9 @@ class Items:
         return source, np.arange(len(source)) + np.repeat(self.first[which] - np.cumsum(sizes) + sizes, sizes)
 
     def passages(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``item, start, end`` of every passage that may score ``min_score``."""
+        """``item, start, end`` of every passage that may be a copy."""
+        if not self.ids:
+            return
         places, which = self.hits(words)
         present = np.unique(which)
         counts = np.bincount(self.item[self.owners(present)[1]], minlength=len(self.ids))
@@ -170,7 +184,7 @@ def _blocks(benchmark: DataFrame, id: str, text: str, min_score: float) -> Itera
         items = Items(min_score)
         for name, words in block:
             items.add(name, words)
-        if items.ids:
+        if items.ids or items.short:
             items.index()
             yield items
 
@@ -179,10 +193,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, te
     """A column for ``docs``: the test items that each text contains, with the
     alignment's score (0 to 1), first word and number of words.
 
-    The best alignment per item counts if its score is at least ``min_score``. From
-    0.5 on, every such copy is found; below, copies without any pair of neighbouring
-    words are not. Null and empty texts contain nothing. Items that are null or have
-    fewer than :data:`SHORTEST` words are not searched; repeated items are found each.
+    The best alignment per item counts if its score is at least ``min_score`` and, in
+    items of few words, enough for :data:`LEAST_MATCH`. From 0.5 on, every such copy is
+    found; below, copies without any pair of neighbouring words are not. An item of
+    fewer than :data:`SHORTEST` words is found where it is all of a text. Null and empty
+    texts contain nothing, null items and items without words are in no text; repeated
+    items are found each.
     """
     found = [F.array().cast(FOUND)]
     for items in _blocks(benchmark, item_id, item_text, min_score):
@@ -200,12 +216,16 @@ def _search(text: Column, block: Broadcast) -> Column:
 
 
 def _leaks(items: Items, text: str) -> list[dict]:
-    words = items.encode(text)
+    words = split_words(text)
+    numbers = items.encode(words)
     best = {}
-    for number, start, end in items.passages(words):
-        score, first, size = align(words[start:end], items.words[number])
+    for number, start, end in items.passages(numbers):
+        score, first, size = align(numbers[start:end], items.words[number])
         best[number] = max(best.get(number, (0.0, 0, 0)), (score, start + first, size))
-    return [
-        {"item_id": items.ids[number], "score": score, "first_word": first, "n_words": size}
-        for number, (score, first, size) in best.items() if score >= items.min_score
+    found = [
+        (items.ids[number], score, first, size)
+        for number, (score, first, size) in best.items() if score >= items.least_score(len(items.words[number]))
     ]
+    if len(words) < SHORTEST:
+        found += [(id, 1.0, 0, len(words)) for id in items.short.get(tuple(words), ())]
+    return [dict(zip(("item_id", "score", "first_word", "n_words"), row)) for row in found]
