@@ -14,29 +14,30 @@ from pyspark.sql import functions as F
 
 #: Turn numbers in one rendered part, and in one step of the rolling hash.
 BLOCK = 512
+MARKER = r"<\|(im_start|im_end)\|>"
 
 
 def turn_prefixes(turns: DataFrame) -> DataFrame:
     """``turns`` with ``n`` and ``prefix``: the number of turns up to each one and
     the hash of them all.
 
-    A turn's own hash includes its number, so the running XOR depends on order.
-    It runs within blocks of :data:`BLOCK` turn numbers, then over the blocks'
-    totals, so a conversation of any length is spread over tasks.
+    A turn's own hash includes its place, so the running XOR depends on order but not on
+    how the log numbers its turns. Places and hashes run within blocks of :data:`BLOCK`
+    turn numbers, then over the blocks' totals, so a conversation of any length is
+    spread over tasks.
     """
     block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    keyed = turns.withColumn("own", F.xxhash64(F.col("turn"), F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))))
-    totals = keyed.groupBy("conv_id", "block").agg(F.count("*").alias("size"), F.bit_xor("own").alias("sum"))
-    offsets = totals.select(
-        "conv_id", "block",
-        F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("n_before"),
-        F.coalesce(F.bit_xor("sum").over(earlier), F.lit(0)).alias("before"),
-    )
-    return keyed.join(offsets, ["conv_id", "block"]).select(
-        "conv_id", "block", "turn", "role", "text",
-        (F.col("n_before") + F.row_number().over(block)).alias("n"),
-        F.col("before").bitwiseXOR(F.bit_xor("own").over(block)).alias("prefix"),
+    sizes = turns.groupBy("conv_id", "block").agg(F.count("*").alias("size"))
+    starts = sizes.select("conv_id", "block", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("n_before"))
+    placed = turns.join(starts, ["conv_id", "block"]).withColumn("n", F.col("n_before") + F.row_number().over(block))
+    keyed = placed.withColumn("own", F.xxhash64("n", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))))
+    sums = keyed.groupBy("conv_id", "block").agg(F.bit_xor("own").alias("sum"))
+    before = sums.select("conv_id", "block", F.coalesce(F.bit_xor("sum").over(earlier), F.lit(0)).alias("before"))
+    running = Window.partitionBy("conv_id", "block").orderBy("n")
+    return keyed.join(before, ["conv_id", "block"]).select(
+        "conv_id", "block", "turn", "role", "text", "n",
+        F.col("before").bitwiseXOR(F.bit_xor("own").over(running)).alias("prefix"),
     )
 
 
@@ -53,7 +54,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id, part, n_turns, text`` of every maximal conversation.
 
     ``turns`` has ``conv_id, turn, role, text``. Each turn is rendered as
-    ``<|im_start|>role``, its text and ``<|im_end|>``. A conversation is one row
+    ``<|im_start|>role``, its text and ``<|im_end|>``; markers within a text get spaces,
+    so that no text can end its turn. A conversation is one row
     per :data:`BLOCK` turn numbers, ``part`` counting from 0, so long ones stay
     whole over several rows. Rows equal in all four columns count once; different
     rows with the same turn number follow each other by role, then text. A null
@@ -65,9 +67,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         .where("conv_id is not null").distinct()
         .withColumn("block", F.floor(F.col("turn") / BLOCK))
     )
-    rendered = F.concat(
-        F.lit("<|im_start|>"), F.coalesce("role", F.lit("user")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit("<|im_end|>\n")
-    )
+    told = lambda c, empty: F.regexp_replace(F.coalesce(c, F.lit(empty)), MARKER, "<| $1 |>")
+    rendered = F.concat(F.lit("<|im_start|>"), told("role", "user"), F.lit("\n"), told("text", ""), F.lit("<|im_end|>\n"))
     return (
         turns.join(maximal_conversations(turns), "conv_id", "left_semi")
         .groupBy("conv_id", F.col("block").alias("part"))
