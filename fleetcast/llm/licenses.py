@@ -16,7 +16,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.llm.common import let
+from fleetcast.llm.common import durable, let
 
 #: Words with several spellings, each brought to the second form.
 SPELLINGS = (
@@ -44,6 +44,10 @@ NAMES = {
     "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
 }
 NOTICES = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "This software is licensed under")
+#: Longest name that a licence may forbid to advertise with.
+LONGEST_NAME = 1000
+#: Most known digests that are broadcast; more are joined by shuffle.
+BROADCAST_DIGESTS = 1_000_000
 OPTIONAL = re.compile(r"<optional>\n(.*?)</optional>\n", re.DOTALL)
 
 
@@ -72,7 +76,7 @@ def digest(form: Column) -> Column:
     """SHA-256 of a canonical form, with all white space alike and without the name
     that a licence forbids to advertise with."""
     words = F.trim(F.regexp_replace(form, r"\s+", " "))
-    return F.sha2(F.regexp_replace(words, "neither the names? .{1,120}? nor the names of", "neither the name nor the names of"), 256)
+    return F.sha2(F.regexp_replace(words, f"neither the names? .{{1,{LONGEST_NAME}}}? nor the names of", "neither the name nor the names of"), 256)
 
 
 def known_digests(known: DataFrame) -> DataFrame:
@@ -95,8 +99,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None, id: str = "do
     numbered = lambda form: F.transform(F.split(form, "\n"), lambda line, i: F.struct(i.alias("line"), digest(line).alias("digest")))
     whole = lambda form: F.array(F.struct(F.lit(None).cast("int").alias("line"), digest(form).alias("digest")))
     units = let(canonical(F.col(text)), lambda form: F.when(F.instr(form, "\n") > 0, F.concat(whole(form), numbered(form))).otherwise(numbered(form)))
+    digests = durable(known_digests(built_in(docs) if known is None else known))
     return (
         docs.select(F.col(id).alias("id"), F.inline(units))
-        .join(known_digests(built_in(docs) if known is None else known), "digest")
+        .join(F.broadcast(digests) if digests.count() <= BROADCAST_DIGESTS else digests, "digest")
         .select(F.col("id").alias(id), "line", "license_id")
     )
