@@ -3,57 +3,65 @@
 A document may hold an item if it has enough of the item's neighbouring words,
 again as neighbours or with one word between them, and close together. How many
 pairs a copy keeps at least follows from its score, so edited copies are never
-passed over for the sake of speed. Where enough pairs agree, the item is aligned
-with the passage by the Smith-Waterman algorithm over words. Edited and
-paraphrased copies keep most of their score. Short items share a few words with any
-text, so they need a closer match, and items of one or two words a text of their own.
+passed over for the sake of speed.
 
-Items are taken in blocks of bounded size. All blocks are searched in one pass over
-the documents.
+1. Each item is looked for by its rarest pairs of words, as counted over all
+   documents. If a copy keeps at least ``k`` of ``n`` pairs, it also keeps one of any
+   ``n - k + 1``, so the most frequent pairs can be left out without losing a copy.
+2. A join on these pairs gives the documents that may hold an item.
+3. In those, the item is aligned with the passage by the Smith-Waterman algorithm
+   over words.
+
+Edited and paraphrased copies keep most of their score. Short items share a few words
+with any text, so they need a closer match, and items of one or two words a text of
+their own.
+
+Both tables stay in Spark. Workers get a bitmap of fixed size that tells most pairs
+which no item has, so that only few are shuffled. Equal texts are searched once.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
-#: Characters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
-UNSPACED = "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
-ANY_UNSPACED, WORD_OR_CHARACTER = re.compile(UNSPACED), re.compile(rf"(?=\w){UNSPACED}|(?:(?!{UNSPACED})\w)+")
-#: Words in the shortest item that is searched for within texts, items in a block.
-SHORTEST, BLOCK = 3, 20_000
+from fleetcast.llm.common import durable
+from fleetcast.llm.word_pairs import neighbour_hashes, own_pairs, split_words
+
+#: Words in the shortest item that is searched for within texts.
+SHORTEST = 3
 #: Equal words, less the edits, that a match has at least, or all words of the item.
 LEAST_MATCH = 4.5
-FOUND = "array<struct<item_id:bigint,score:double,first_word:int,n_words:int>>"
-
-
-def split_words(text: str) -> list[str]:
-    """The words of a text in lower case; in scripts written without spaces, each
-    character is a word."""
-    return (WORD_OR_CHARACTER if ANY_UNSPACED.search(text) else WORD).findall(text.lower())
+#: Rare pairs that a text must share with an item, if a copy keeps as many.
+AGREEING = 3
+#: The bitmap of the items' pairs has 2**26 bits (8 MB), in blocks of 4 KB.
+BITMAP, BLOCK = 26, 4096
+#: Most digests that are broadcast (16 bytes each); more are joined by shuffle.
+BROADCAST_DIGESTS = 1_000_000
+#: Items aligned with a text in one row.
+TOGETHER = 100
+FOUND = "array<struct<item:binary,score:double,first_word:int,n_words:int>>"
 
 
 @dataclass
 class Items:
-    """A block of test items as word numbers, with an index of their word pairs."""
+    """Some test items as word numbers, with an index of their word pairs."""
 
     min_score: float
-    ids: list[int] = field(default_factory=list)
-    short: dict[tuple[str, ...], list[int]] = field(default_factory=dict)
+    ids: list[bytes] = field(default_factory=list)
+    short: dict[tuple[str, ...], list[bytes]] = field(default_factory=dict)
     words: list[np.ndarray] = field(default_factory=list)
     numbers: dict[str, int] = field(default_factory=dict)
 
-    def add(self, id: int, text: str) -> None:
+    def add(self, id: bytes, text: str) -> None:
         found = split_words(text)
         if len(found) >= SHORTEST:
             self.ids.append(id)
@@ -72,7 +80,7 @@ class Items:
         self.first = np.append(first, len(keys))
         self.item = np.repeat(np.arange(len(own)), [len(k) for k, _ in own])[order]
         self.offset = np.concatenate([o for _, o in own])[order]
-        self.least = np.array([self._least_pairs(len(w)) for w in self.words])
+        self.least = np.array([self.least_pairs(len(w)) for w in self.words])
 
     def _own_pairs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys, offsets = self._keys(words, 1), np.arange(len(words) - 1)
@@ -84,7 +92,7 @@ class Items:
         """The score from which a passage counts as a copy of an item of this length."""
         return max(self.min_score, min(1.0, LEAST_MATCH / length))
 
-    def _least_pairs(self, length: int) -> int:
+    def least_pairs(self, length: int) -> int:
         """How many pairs a passage keeps if it has the least score.
 
         A changed or missing word costs 1.5 and breaks two pairs, two extra words
@@ -178,44 +186,118 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
     return best[0] / len(item), best[1], best[2]
 
 
-def _blocks(benchmark: DataFrame, id: str, text: str, min_score: float) -> Iterator[Items]:
-    rows = benchmark.select(F.col(id), F.col(text)).dropna().toLocalIterator()
-    while block := list(islice(rows, BLOCK)):
-        items = Items(min_score)
-        for name, words in block:
-            items.add(name, words)
-        if items.ids or items.short:
-            items.index()
-            yield items
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(F.col(text)))
+
+
+def _seeds(min_score: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each item's pairs, how many of the rarest to use, and how many of those a copy keeps."""
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rules = Items(min_score)
+        for batch in batches:
+            for item, text in zip(batch["item"].to_pylist(), batch["text"].to_pylist()):
+                words, keys = own_pairs(text, SHORTEST)
+                if words:
+                    kept = rules.least_pairs(words) if words >= SHORTEST else len(keys)
+                    agreeing = min(kept, AGREEING)
+                    rows = {"item": [item] * len(keys), "pair": keys.view(np.int64), "place": np.arange(len(keys))}
+                    rows |= {"used": np.full(len(keys), len(keys) - kept + agreeing), "agreeing": np.full(len(keys), agreeing)}
+                    yield pa.RecordBatch.from_pydict(rows)
+
+    return seeds
+
+
+def _bitmap(pairs: DataFrame) -> np.ndarray:
+    """One bit for the first :data:`BITMAP` bits of each pair's hash."""
+    bit = F.shiftrightunsigned("pair", 64 - BITMAP) + 1
+    blocks = pairs.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bitmap = np.zeros((1 << BITMAP) // 8, np.uint8)
+    for block, bits in blocks.collect():
+        bitmap[(block - 1) * BLOCK : block * BLOCK] = np.frombuffer(bits, np.uint8)
+    return bitmap
+
+
+def _shared_pairs(known: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The pairs of each text that an item may have."""
 
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = known.value
+        for batch in batches:
+            for rows, keys in neighbour_hashes(batch["text"].to_pylist()):
+                bit = keys >> np.uint64(64 - BITMAP)
+                hit = (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                yield pa.RecordBatch.from_pydict({"digest": batch["digest"].take(pa.array(rows[hit])), "pair": keys[hit].view(np.int64)})
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> Column:
-    """A column for ``docs``: the test items that each text contains, with the
-    alignment's score (0 to 1), first word and number of words.
+    return shared
+
+
+def _candidates(texts: DataFrame, items: DataFrame, min_score: float) -> DataFrame:
+    """``digest, item`` of all texts that may hold an item."""
+    pairs = durable(items.mapInArrow(_seeds(min_score), "item binary, pair bigint, place bigint, used bigint, agreeing bigint"))
+    known = texts.sparkSession.sparkContext.broadcast(_bitmap(pairs))
+    shared = durable(texts.mapInArrow(_shared_pairs(known), "digest binary, pair bigint").distinct())
+    frequency = shared.groupBy("pair").agg(F.count("*").alias("texts"))
+    rarest = Window.partitionBy("item").orderBy(F.coalesce("texts", F.lit(0)), "pair", "place")
+    rare = pairs.join(frequency, "pair", "left").withColumn("rank", F.row_number().over(rarest)).where("rank <= used and texts > 0")
+    agreed = shared.join(rare, "pair").groupBy("digest", "item").agg(F.count("*").alias("n"), F.first("agreeing").alias("agreeing"))
+    return durable(agreed.where("n >= agreeing").select("digest", "item"))
+
+
+def _few(digests: DataFrame) -> DataFrame:
+    return F.broadcast(digests) if digests.count() <= BROADCAST_DIGESTS else digests
+
+
+def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, min_score: float, text: str, item_text: str) -> DataFrame:
+    """``digest, item, score, first_word, n_words`` for each distinct text and item."""
+    texts = docs.select(_digest(text).alias("digest"), F.col(text).alias("text")).dropna()
+    items = benchmark.select(_digest(item_text).alias("item"), F.col(item_text).alias("text")).dropna().dropDuplicates(["item"])
+    candidates = _candidates(texts, items, min_score)
+    row = F.row_number().over(Window.partitionBy("digest").orderBy("item"))
+    sought = (
+        candidates.withColumn("part", F.floor(row / TOGETHER)).join(items.withColumnRenamed("text", "item_text"), "item")
+        .groupBy("digest", "part").agg(F.collect_list(F.struct("item", "item_text")).alias("items"))
+    )
+    once = texts.join(_few(candidates.select("digest").distinct()), "digest", "left_semi").dropDuplicates(["digest"])
+
+    @F.arrow_udf(FOUND)
+    def aligned(texts: pa.Array, items: pa.Array) -> pa.Array:
+        kind = pa.struct([("item", pa.binary()), ("score", pa.float64()), ("first_word", pa.int32()), ("n_words", pa.int32())])
+        return pa.array([_leaks(t.as_py(), i.as_py(), min_score) for t, i in zip(texts, items)], pa.list_(kind))
+
+    return durable(once.join(sought, "digest").select("digest", F.inline(aligned("text", "items"))))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The test items that each document contains: ``id``, ``item_id``, and the
+    alignment's ``score`` (0 to 1), ``first_word`` and ``n_words`` in the text.
 
     The best alignment per item counts if its score is at least ``min_score`` and, in
     items of few words, enough for :data:`LEAST_MATCH`. From 0.5 on, every such copy is
     found; below, copies without any pair of neighbouring words are not. An item of
     fewer than :data:`SHORTEST` words is found where it is all of a text. Null and empty
     texts contain nothing, null items and items without words are in no text; repeated
-    items are found each.
+    items and repeated documents are found each. Texts may have any length.
     """
-    found = [F.array().cast(FOUND)]
-    for items in _blocks(benchmark, item_id, item_text, min_score):
-        found.append(_search(F.col(text), docs.sparkSession.sparkContext.broadcast(items)))
-    return F.concat(*found)
-
+    leaks = _leaks_by_text(docs, benchmark, min_score, text, item_text)
+    named = benchmark.select(F.col(item_id).alias("item_id"), _digest(item_text).alias("item")).join(leaks, "item")
+    found = docs.select(F.col(id).alias("_id"), _digest(text).alias("digest")).join(named, "digest")
+    return found.select(F.col("_id").alias(id), "item_id", "score", "first_word", "n_words")
 
-def _search(text: Column, block: Broadcast) -> Column:
-    @F.arrow_udf(FOUND)
-    def search(texts: pa.Array) -> pa.Array:
-        kind = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("first_word", pa.int32()), ("n_words", pa.int32())])
-        return pa.array([_leaks(block.value, t.as_py() or "") for t in texts], pa.list_(kind))
 
-    return search(text)
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, text: str = "text", item_text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that contain no test item, as :func:`find_leaks` finds them.
+    Rows with a null or empty text stay."""
+    leaks = _leaks_by_text(docs, benchmark, min_score, text, item_text)
+    leaked = _few(leaks.select(F.col("digest").alias("_leaked")).distinct())
+    return docs.join(leaked, _digest(text) == F.col("_leaked"), "left_anti")
 
 
-def _leaks(items: Items, text: str) -> list[dict]:
+def _leaks(text: str, sought: list[dict], min_score: float) -> list[dict]:
+    items = Items(min_score)
+    for item in sought:
+        items.add(item["item"], item["item_text"])
+    items.index()
     words = split_words(text)
     numbers = items.encode(words)
     best = {}
@@ -228,4 +310,4 @@ def _leaks(items: Items, text: str) -> list[dict]:
     ]
     if len(words) < SHORTEST:
         found += [(id, 1.0, 0, len(words)) for id in items.short.get(tuple(words), ())]
-    return [dict(zip(("item_id", "score", "first_word", "n_words"), row)) for row in found]
+    return [dict(zip(("item", "score", "first_word", "n_words"), row)) for row in found]

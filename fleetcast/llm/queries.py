@@ -95,9 +95,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item of which it holds a copy, edited or not."""
-    docs = _table(spark, data_dir, "documents")
-    leaks = find_leaks(docs, _table(spark, data_dir, "benchmark"))
-    return docs.select("doc_id", F.inline(leaks))
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,14 @@ from itertools import combinations
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from textwrap import fill
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetcast.llm import language_id, near_duplicates, packing, repeated_passages
+from fleetcast.llm import decontamination, language_id, near_duplicates, packing, repeated_passages, word_pairs
 from fleetcast.llm.chat import format_conversations
 from fleetcast.llm.components import connected_components
-from fleetcast.llm.decontamination import find_leaks
+from fleetcast.llm.decontamination import drop_leaks, find_leaks
 from fleetcast.llm.licenses import scan_licenses
 from fleetcast.llm.quality import judge
 from fleetcast.llm.secrets import mask_secrets, scan_secrets, spans_text
@@ -170,7 +171,7 @@ def test_edited_benchmark_copies_are_found(spark):
     edited = " ".join(w if i % 8 else "changed" for i, w in enumerate(words) if i != 20)
     docs = table(spark, [f"{prose(12, 30)} {item}", f"{prose(13, 30)} {edited} {prose(14, 9)}", prose(15, 80), None, ""])
     bench = spark.createDataFrame([(7, item), (8, None), (9, "a b")], "item_id bigint, text string")
-    found = docs.select("doc_id", F.inline(find_leaks(docs, bench))).collect()
+    found = find_leaks(docs, bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 7), (1, 7)}
     assert [r.score for r in found if r.doc_id == 0] == [1.0]
 
@@ -183,10 +184,38 @@ def test_no_edited_copy_above_the_threshold_is_missed(spark):
     copies += [" ".join(f"{w} more" for w in words), " ".join(w for i, w in enumerate(words) if i % 5)]
     docs = table(spark, [f"{prose(17, 300)} {c} {prose(18, 40)}" for c in copies] + [item, prose(19, 300)])
     bench = spark.createDataFrame([(7, item)], "item_id bigint, text string")
-    found = {r.doc_id: r.score for r in docs.select("doc_id", F.inline(find_leaks(docs, bench))).collect()}
+    found = {r.doc_id: r.score for r in find_leaks(docs, bench).collect()}
     assert sorted(found) == [0, 1, 2, 3, 4, 5, 6] and min(found.values()) >= 0.5
 
 
+def test_leaks_equal_aligning_every_text_with_every_item(spark):
+    # Few different words, so that most pairs of neighbours are in many texts and items.
+    draw = random.Random(20)
+    text = lambda n: " ".join(draw.choices("ab cd ef gh ij kl mn op qr st uv wx".split(), k=n))
+    items = [text(n) for n in (1, 2, 3, 4, 5, 7, 9, 12, 20, 40)]
+    texts = [text(draw.randint(0, 60)) for _ in range(60)] + items + [f"{text(9)} {i} {text(9)}" for i in items] * 2
+    rules, expected = decontamination.Items(0.5), set()
+    for i, item in enumerate(items):
+        for d, doc in enumerate(texts):
+            a, b = (np.array([int(w, 36) for w in t.split()]) for t in (doc, item))
+            if doc == item if len(b) < 3 else decontamination.align(a, b)[0] >= rules.least_score(len(b)):
+                expected.add((d, i))
+    docs, bench = table(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()} == expected
+    assert {r.doc_id for r in drop_leaks(docs, bench).collect()} == set(range(len(texts))) - {d for d, _ in expected}
+
+
+@pytest.mark.parametrize("piece", [1 << 18, 7])
+def test_pair_hashes_follow_the_words(monkeypatch, piece):
+    monkeypatch.setattr(word_pairs, "PIECE", piece)
+    texts = ["", "one", "Two words", "ΟΔΟΣ, οδοσ ΟΔΟΣ", "水在 boils İn 100_c", "x" * 50 + " -- y", " three more_words; here "]
+    words = [[None, *word_pairs.split_words(t.replace("Σ", "σ")), None] for t in texts]
+    pairs = {(i, w[k], w[k + a]) for i, w in enumerate(words) for a in (1, 2) for k in range(len(w) - a - (a > 1))}
+    found = {(int(r), int(k)) for rows, keys in word_pairs.neighbour_hashes(texts) for r, k in zip(rows, keys)}
+    assert len(found) == len(pairs)
+    assert len({k for _, k in found}) == len({p[1:] for p in pairs})
+
+
 def test_short_items_need_a_close_match(spark):
     items = ["What is the capital of France?", "Who wrote Hamlet?", "Pi", "?!"]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
@@ -194,16 +223,16 @@ def test_short_items_need_a_close_match(spark):
         "I do not know what is the matter with him today.", "The man who wrote this letter is here.", "Pi is a number.",
         "Quiz: what is the capital of France? Paris.", "what was the capital of France", "They asked: who wrote Hamlet?", "pi!", "?!",
     ])
-    found = docs.select("doc_id", F.inline(find_leaks(docs, bench))).collect()
+    found = find_leaks(docs, bench).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(3, 0), (4, 0), (5, 1), (6, 2)]
-    only_short = docs.select("doc_id", F.inline(find_leaks(docs, bench.where("item_id = 2")))).collect()
+    only_short = find_leaks(docs, bench.where("item_id = 2")).collect()
     assert [(r.doc_id, r.score) for r in only_short] == [(6, 1.0)]
 
 
 def test_benchmark_copies_are_found_in_text_without_spaces(spark):
     item = "水在标准大气压下加热到多少摄氏度时会沸腾"
     docs = table(spark, [f"今天我们学习物理{item.replace('加热', '升温')}请回答", "今天天气很好我们去公园散步吧", f"Read {item} now"])
-    found = docs.select("doc_id", F.inline(find_leaks(docs, spark.createDataFrame([(7, item)], "item_id bigint, text string")))).collect()
+    found = sorted(find_leaks(docs, spark.createDataFrame([(7, item)], "item_id bigint, text string")).collect())
     assert [(r.doc_id, r.n_words) for r in found] == [(0, len(item)), (2, len(item))] and found[1].first_word == 1
 
 
