@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm import language_id, packing
-from fleetcast.llm.decontamination import find_leaks
+from fleetcast.llm.decontamination import drop_leaks
 from fleetcast.llm.near_duplicates import keep_one_of_each_group
 from fleetcast.llm.secrets import mask_secrets
 from fleetcast.sources.store import shared_root
@@ -35,8 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return docs.where(F.size(find_leaks(docs, benchmark)) == 0)
+    return drop_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
