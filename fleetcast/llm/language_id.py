@@ -8,8 +8,9 @@ length of a byte depends on the two bytes before it alone, so each language's
 tree is unrolled into one table of exact code lengths in bits. A document gets
 the language whose model codes its whole text in the fewest bits.
 
-Counts cover every labelled document. The collected model is bounded by the
-byte alphabet, at most 256**3 counts per language, whatever the corpus holds.
+Counts cover every labelled document. The model has a row for each two-byte context
+that occurs in training and for each single byte, so its size follows the contexts
+seen. It is bounded by the byte alphabet, whatever the corpus holds.
 """
 
 from __future__ import annotations
@@ -46,10 +47,10 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def _trigrams(data: np.ndarray, symbols: int = 256) -> np.ndarray:
+def _trigrams(data: np.ndarray) -> np.ndarray:
     """Each byte from the third on, as one number with the two before it."""
     code = data.astype(np.int32)
-    return (code[:-2] * symbols + code[1:-1]) * symbols + code[2:]
+    return (code[:-2] << 16) + (code[1:-1] << 8) + code[2:]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,31 +77,38 @@ def count_contexts(docs: DataFrame, text: str = "text", lang: str = "lang") -> D
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Frozen code lengths: ``bits[language][context and byte]``.
+    """Frozen code lengths: ``bits[language][row * symbols + symbol]``.
 
     ``symbol`` numbers the bytes that occur in training; all others share the
-    last number, ``symbols - 1``, and cost the same in every language.
+    last number, ``symbols - 1``, and cost the same in every language. ``row`` gives
+    each pair of symbols its row: its own, or if no training text has the pair, that
+    of the second symbol alone.
     """
 
     languages: list[str]
     symbol: np.ndarray
     symbols: int
+    row: np.ndarray
     bits: np.ndarray
 
 
-def _code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits of each symbol after each two-symbol context, given its counts.
+def _code_lengths(counts: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Bits of each symbol after each context, given its counts there: first the
+    contexts of two symbols, whose second ones are ``last``, then those of one.
 
     A context seen ``n`` times before ``d`` distinct symbols gives a symbol seen
     ``c`` times the probability ``c / (n + d)`` and the escape ``d / (n + d)``.
     """
-    size = counts.shape[0]
-    chance = np.full(size, 1 / 256)
-    for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
+
+    def predict(seen: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
         n, d = seen.sum(axis=-1, keepdims=True), (seen > 0).sum(axis=-1, keepdims=True)
         escape = np.where(n > 0, d / np.maximum(n + d, 1), 1.0)
-        chance = np.where(seen > 0, seen / np.maximum(n + d, 1), escape * chance)
-    return -np.log2(chance).astype(np.float32)
+        return np.where(seen > 0, seen / np.maximum(n + d, 1), escape * shorter)
+
+    after_one = np.zeros((counts.shape[1], counts.shape[1]))
+    np.add.at(after_one, last, counts)
+    one = predict(after_one, predict(after_one.sum(axis=0), 1 / 256))
+    return -np.log2(np.concatenate([predict(counts, one[last]), one])).astype(np.float32)
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -113,12 +121,16 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
     symbol[used] = np.arange(len(used))
     size = len(used) + 1
     languages = sorted(set(langs.tolist()))
-    bits = np.zeros((len(languages), size**3), np.float32)
+    first, second, third = symbol[parts]
+    contexts, place = np.unique(first * size + second, return_inverse=True)
+    row = len(contexts) + np.tile(np.arange(size, dtype=np.int32), size)
+    row[contexts] = np.arange(len(contexts))
+    bits = np.zeros((len(languages), (len(contexts) + size) * size), np.float32)
     for i, name in enumerate(languages):
-        counts, own = np.zeros((size, size, size), np.float32), langs == name
-        counts[tuple(symbol[parts[:, own]])] = n[own]
-        bits[i] = _code_lengths(counts).ravel()
-    return LanguageModel(languages, symbol, size, bits)
+        counts, own = np.zeros((len(contexts), size)), langs == name
+        counts[place[own], third[own]] = n[own]
+        bits[i] = _code_lengths(counts, contexts % size).ravel()
+    return LanguageModel(languages, symbol, size, row, bits)
 
 
 def classify(model: LanguageModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,9 +138,10 @@ def classify(model: LanguageModel, texts: list[bytes]) -> tuple[np.ndarray, np.n
     posterior probability under equal priors. Ties go to the first by name."""
     total = np.zeros((len(texts), len(model.languages)))
     for first, data, starts in _chunks(texts):
-        grams = _trigrams(model.symbol[data], model.symbols)
+        code = model.symbol[data]
+        cells = model.row[code[:-2] * model.symbols + code[1:-1]] * model.symbols + code[2:]
         for k, table in enumerate(model.bits):
-            reach = np.concatenate(([0.0, 0.0, 0.0], np.cumsum(table[grams], dtype=np.float64)))
+            reach = np.concatenate(([0.0, 0.0, 0.0], np.cumsum(table[cells], dtype=np.float64)))
             total[first : first + len(starts) - 1, k] = reach[starts[1:] - len(LEAD)] - reach[starts[:-1]]
     best = total.argmin(axis=1)
     over = total - total.min(axis=1, keepdims=True)
