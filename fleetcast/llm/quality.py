@@ -17,8 +17,9 @@ WHITE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 #: Sentence marks of all scripts. Thai and Lao have none: there, a space ends a sentence.
+#: ASCII comes first, since a search through the long class is slow.
 SENTENCE_MARK = (
-    r"[.!?…\u037E\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965\u0F0D\u0F0E\u104A\u104B\u1362\u1367\u1368"
+    r"[.!?]|(?![\x00-\x7F])[…\u037E\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965\u0F0D\u0F0E\u104A\u104B\u1362\u1367\u1368"
     r"\u166E\u1735\u1736\u17D4\u17D5\u1803\u1809\u1944\u1945\u1AA8-\u1AAB\u1B5A\u1B5B\u1B5E\u1B5F\u1C3B\u1C3C\u1C7E\u1C7F\u203C\u203D\u2047-\u2049"
     r"\u3002\uA4FF\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877\uA8CE\uA8CF\uA92F\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFF01\uFF0E\uFF1F\uFF61\p{IsThai}\p{IsLao}]"
 )
@@ -110,7 +111,8 @@ def line_fault(line: Column, marked: Column, marks_per_word: float = 0.3) -> Col
     separators = F.regexp_count(line, F.lit(r"[|»•·]| > "))
     marks = F.regexp_count(line, F.lit(r"[!#$%&*+<=>\\^_`{}~]"))
     unpunctuated = (n_words >= 10) & ~marked
-    phrases = "(?i)" + "|".join(BOILERPLATE)
+    initials = "".join(sorted({phrase[0] for phrase in BOILERPLATE}))
+    phrases = f"(?i)(?=[{initials}])(?:{'|'.join(BOILERPLATE)})"
     rest = F.length(F.regexp_replace(line, phrases, ""))
     return (
         F.when((separators >= 2) & (6 * separators >= n_words), "navigation")
