@@ -10,6 +10,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from fleetcast.llm import queries
 
 EXTRA = ", id string, text2 string, n int, key string"
@@ -70,3 +71,13 @@ def test_query_over_odd_and_empty_tables(spark, folders, query):
     rows = query(spark, odd).collect()
     assert rows if QUERIES[query] is None else len(rows) == QUERIES[query]
     assert query(spark, empty).count() == 0
+
+
+def test_pipeline_over_odd_and_empty_tables(spark, folders):
+    odd, empty = folders
+    pieces = corpus_pipeline.run(spark, odd).collect()
+    # Without a readable text: 0 to 2. A later copy: 4. With a benchmark item: 5.
+    assert {r.doc_id for r in pieces} == {3, 6, 7, 8, None}
+    # Rows with equal ids are one document: the three rows of document 3 stay together.
+    assert sum(r.length for r in pieces if r.doc_id == 3) == 3 * next(r.doc_tokens for r in pieces if r.doc_id == 3)
+    assert corpus_pipeline.run(spark, empty).count() == 0
