@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept and applies one
 operator of :mod:`fleetcast.llm` to all of them. Results between stages are
 Parquet tables in the cluster's shared folder, so a lost executor never repeats a
 finished stage.
+
+Every stage takes texts of any length, null texts, repeated rows, extra columns and empty
+tables. The first one drops null and empty texts.
 """
 
 from __future__ import annotations
@@ -29,7 +32,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: 3-word shingles, 2 bits."""
+    """Keep one document of each near-duplicate group: 3-word shingles, 2 bits.
+
+    Rows with equal ids are one document and stay or go together.
+    """
     return keep_one_of_each_group(docs, shingle_words=3, max_distance=2)
 
 
