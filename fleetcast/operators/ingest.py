@@ -11,9 +11,9 @@ Every line of a sensor file is exactly one of:
   checked in that order.
 
 Bad lines never abort the job. Rows that are equal in file_path and line_no are
-copies of one physical line and count once. They are removed after parsing, by
-hash aggregation over a line's day, value and outcome; only bad lines carry their
-text through that shuffle.
+copies of one physical line and count once. A first look at the line numbers finds the
+files that have copies. Only their lines are then shuffled to remove them, after parsing,
+when only bad lines still carry their text.
 """
 
 from __future__ import annotations
@@ -32,6 +32,38 @@ from fleetcast.functions.parsing import (
 QUARANTINE_REASONS = ("short_line", "bad_date", "bad_value")
 OUTCOMES = ("reading", "header", "blank", *QUARANTINE_REASONS)
 
+#: Longest list of files that is sent to every task.
+LISTED_FILES = 100_000
+
+
+def files_with_copies(lines: DataFrame) -> DataFrame:
+    """Paths of the files of which some line number occurs twice or more.
+
+    Each 64 line numbers of a file are one row: a bit for each of them and how many rows
+    they are. Fewer bits than rows mean copies.
+    """
+    blocks = lines.groupBy("file_path", F.shiftright("line_no", 6)).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bit_or(F.expr("shiftleft(1L, line_no & 63)")).alias("_numbers")
+    )
+    # NULL numbers set no bit, so their rows count as copies and are compared.
+    several = F.coalesce(F.bit_count("_numbers"), F.lit(0)) < F.col("_rows")
+    return blocks.where(several).select("file_path").distinct()
+
+
+def remove_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of equal file_path, line_no and line once."""
+    key = ["file_path", "line_no", "line"]
+    paths = files_with_copies(rows)
+    found = paths.limit(LISTED_FILES + 1).collect()
+    if not found:
+        return rows
+    if len(found) > LISTED_FILES:
+        return rows.dropDuplicates(key)
+    listed = F.broadcast(rows.sparkSession.createDataFrame(found, paths.schema))
+    same = rows["file_path"].eqNullSafe(listed["file_path"])
+    copied = rows.join(listed, same, "left_semi").dropDuplicates(key)
+    return rows.join(listed, same, "left_anti").unionByName(copied)
+
 
 def classify_sensor_lines(lines: DataFrame, has_copies: bool = True) -> DataFrame:
     """Every sensor line once: file_path, line_no, line, aircraftid, timeid, value and
@@ -75,7 +107,7 @@ def classify_sensor_lines(lines: DataFrame, has_copies: bool = True) -> DataFram
         "line", F.when(F.col("_code") >= OUTCOMES.index(QUARANTINE_REASONS[0]), F.col("line"))
     )
     if has_copies:
-        coded = coded.dropDuplicates(["file_path", "line_no", "line"])
+        coded = remove_copies(coded)
     return coded.select(
         "file_path",
         "line_no",

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from fleet_tables import data_dir, plan_of
 from fleetcast.operators import ingest
 from fleetcast.sources.sensor_files import read_sensor_directory
@@ -103,7 +105,21 @@ def assert_text_stays_in_its_task(lines):
 
 def test_removing_copies_needs_no_sort(spark):
     plan = plan_of(ingest.ingest_table(ingest.classify_sensor_lines(read_table(spark, data_dir("sf0.01"), "sensor_lines"))))
-    assert "Sort" not in plan and plan.count("Exchange") == 1
+    assert "Sort" not in plan and plan.count("Exchange") == 0
+
+
+@pytest.mark.parametrize("listed", [0, 1, 100])
+def test_copies_count_once_and_other_lines_stay(spark, monkeypatch, listed):
+    """However many files have copies, and where a copy hides a missing line number."""
+    monkeypatch.setattr(ingest, "LISTED_FILES", listed)
+    numbers = {"a-XY-AAA.csv": [0, 1, 1, 3], "b-XY-AAA.csv": [*range(200), 64, 64], "c-XY-AAA.csv": [*range(0, 900, 7)]}
+    rows = [(path, n, f"2024-01-01;x;{n}") for path, of_file in numbers.items() for n in of_file]
+    rows += [("a-XY-AAA.csv", 5, "made-up bad line")] * 3
+    lines = spark.createDataFrame(rows, SCHEMAS["sensor_lines"]).repartition(5)
+    found = {r.file_path for r in ingest.files_with_copies(lines).collect()}
+    assert found == {"a-XY-AAA.csv", "b-XY-AAA.csv"}
+    got = [(r.file_path, r.line_no) for r in ingest.classify_sensor_lines(lines).collect()]
+    assert sorted(got) == sorted({(path, n) for path, n, _ in rows})
 
 
 def test_only_bad_lines_carry_their_text(spark):
