@@ -54,7 +54,14 @@ def unseen_files(batch: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
     log = f"{output_dir.rstrip('/')}/files"
     write_batch(batch.select("file_path").distinct(), log, batch_id)
     known = read_batches(batch.sparkSession, log, StructType([SCHEMAS["sensor_lines"]["file_path"]]))
-    return batch.join(known.where(F.col("batch") < batch_id), "file_path", "left_anti")
+    earlier = known.where(F.col("batch") < batch_id)
+    again = known.where(F.col("batch") == batch_id).join(earlier, "file_path", "left_semi").select("file_path")
+    found = again.limit(ingest.LISTED_FILES + 1).collect()
+    if not found:
+        return batch
+    if len(found) <= ingest.LISTED_FILES:
+        again = F.broadcast(batch.sparkSession.createDataFrame(found, again.schema))
+    return batch.join(again, "file_path", "left_anti")
 
 
 def _start(
