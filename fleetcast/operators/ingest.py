@@ -18,6 +18,8 @@ when only bad lines still carry their text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,19 +52,19 @@ def files_with_copies(lines: DataFrame) -> DataFrame:
     return blocks.where(several).select("file_path").distinct()
 
 
-def remove_copies(rows: DataFrame) -> DataFrame:
-    """``rows`` with those of equal file_path, line_no and line once."""
+def _without_copies(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``parse`` makes of ``lines``, with rows of equal file_path, line_no and line once."""
     key = ["file_path", "line_no", "line"]
-    paths = files_with_copies(rows)
+    paths = files_with_copies(lines)
     found = paths.limit(LISTED_FILES + 1).collect()
     if not found:
-        return rows
+        return parse(lines)
     if len(found) > LISTED_FILES:
-        return rows.dropDuplicates(key)
-    listed = F.broadcast(rows.sparkSession.createDataFrame(found, paths.schema))
-    same = rows["file_path"].eqNullSafe(listed["file_path"])
-    copied = rows.join(listed, same, "left_semi").dropDuplicates(key)
-    return rows.join(listed, same, "left_anti").unionByName(copied)
+        return parse(lines).dropDuplicates(key)
+    listed = F.broadcast(lines.sparkSession.createDataFrame(found, paths.schema))
+    same = lines["file_path"].eqNullSafe(listed["file_path"])
+    copied = parse(lines.join(listed, same, "left_semi")).dropDuplicates(key)
+    return parse(lines.join(listed, same, "left_anti")).unionByName(copied)
 
 
 def classify_sensor_lines(lines: DataFrame, has_copies: bool = True) -> DataFrame:
@@ -75,6 +77,20 @@ def classify_sensor_lines(lines: DataFrame, has_copies: bool = True) -> DataFram
     meaningful for readings. The projection is staged so that the split, the day
     text and the trimmed value are each computed once per line and then referenced.
     """
+    coded = _without_copies(lines, _parse_lines) if has_copies else _parse_lines(lines)
+    return coded.select(
+        "file_path",
+        "line_no",
+        "line",
+        aircraft_from_file_name(file_name("file_path")).alias("aircraftid"),
+        "timeid",
+        "value",
+        F.get(F.array(*map(F.lit, OUTCOMES)), F.col("_code")).alias("outcome"),
+    )
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """The day, value and outcome code of each line, and the text of bad ones."""
     split = lines.select(
         "file_path", "line_no", "line", F.split("line", ";", -1).alias("_parts")
     )
@@ -106,17 +122,8 @@ def classify_sensor_lines(lines: DataFrame, has_copies: bool = True) -> DataFram
     coded = parsed.select("file_path", "line_no", "line", "timeid", "value", outcome.alias("_code")).withColumn(
         "line", F.when(F.col("_code") >= OUTCOMES.index(QUARANTINE_REASONS[0]), F.col("line"))
     )
-    if has_copies:
-        coded = remove_copies(coded)
-    return coded.select(
-        "file_path",
-        "line_no",
-        "line",
-        aircraft_from_file_name(file_name("file_path")).alias("aircraftid"),
-        "timeid",
-        "value",
-        F.get(F.array(*map(F.lit, OUTCOMES)), F.col("_code")).alias("outcome"),
-    )
+    # As a one-row table, so that a later filter on the outcome does not parse the line again.
+    return coded.select("file_path", "line_no", F.inline(F.array(F.struct("line", "timeid", "value", "_code"))))
 
 
 def sensor_readings(classified: DataFrame) -> DataFrame:
