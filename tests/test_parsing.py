@@ -96,6 +96,18 @@ def test_directory_reader_keeps_line_numbers(spark):
     assert ("XY-CCC", "reading") not in outcomes
 
 
+def test_small_files_are_listed_by_tasks(spark, tmp_path):
+    """At any depth, without hidden names; the driver gets no list of them."""
+    for name in ("a-XY-AAA.csv", "1/b c-XY-AAA.csv", "1/2/3/4/5/d-XY-AAA.csv", "1/e-XY-AAA.txt", "_tmp/f.csv", "1/.g.csv"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"{name}\r\n\nlast", newline="")
+    lines = read_sensor_directory(spark, str(tmp_path), path_glob="*.{csv,dat}")
+    assert not lines.inputFiles() and "FileScan" not in plan_of(lines)
+    got = sorted((r.line_no, r.line) for r in lines.collect())
+    names = ("1/2/3/4/5/d-XY-AAA.csv", "1/b c-XY-AAA.csv", "a-XY-AAA.csv")
+    assert got == [*((0, f"{n}\r") for n in names), *[(1, "")] * 3, *[(2, "last")] * 3]
+
+
 def assert_text_stays_in_its_task(lines):
     """Joined to block offsets by broadcast; only those offsets are shuffled."""
     plan = plan_of(ingest.ingest_table(ingest.classify_sensor_lines(lines, has_copies=False)))
