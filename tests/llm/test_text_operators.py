@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from importlib.resources import files
 from itertools import combinations
@@ -11,6 +12,7 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from textwrap import fill
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +102,12 @@ def test_packed_pieces_restore_the_token_stream(spark):
     assert [r.sequence_id * 16 + r.offset for r in rows] == [0, *ends[:-1]]
 
 
+def test_texts_are_tokenized_few_at_a_time():
+    batches = [pa.RecordBatch.from_pydict({"id": list(ids)}) for ids in (range(700), range(700, 705), range(0))]
+    few = list(packing._few_at_once(iter(batches)))
+    assert max(b.num_rows for b in few) <= 256 and [i for b in few for i in b["id"].to_pylist()] == list(range(705))
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(8)
     sample = lambda letters: " ".join("".join(draw.choices(letters, k=4)) for _ in range(60))
@@ -110,6 +118,20 @@ def test_languages_are_told_apart(spark):
     assert docs.select(language_id.identify(docs, language_id.fit(docs.limit(0))).alias("f")).where("f.lang = 'und'").count() == 42
 
 
+def test_telling_languages_takes_little_memory_beside_the_texts():
+    table = np.random.default_rng(1).random((2, 12), np.float32)
+    known = language_id.LanguageModel(["aa", "bb"], np.arange(256, dtype=np.int32) % 3, 3, np.arange(9, dtype=np.int32) % 4, table)
+    texts = [prose(i, 300).encode() for i in range(50)] * 60
+    tracemalloc.start()
+    try:
+        best, _ = language_id.classify(known, texts)
+        assert tracemalloc.get_traced_memory()[1] < 20e6 < 4 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+    alone = [language_id.classify(known, [t])[0][0] for t in texts[:50]]
+    assert best.tolist() == alone * 60
+
+
 def test_quality_rules(spark):
     good = "\n".join(prose(i, 20) for i in range(5))
     menu = "\n".join("Home | News | Shop | About | Contact | Help | More | Login" for _ in range(1)) + "\n" + "\n".join(f"{prose(i, 1)} | b{i} | c{i} | d{i} | e{i}" for i in range(12))
