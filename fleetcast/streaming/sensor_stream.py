@@ -49,13 +49,19 @@ def sensor_line_stream(spark: SparkSession, landing_dir: str, max_files: int | N
     return reader.parquet(landing_dir)
 
 
+def repeated_files(known: DataFrame, batch_id: int) -> DataFrame:
+    """Paths of the batch's files that an earlier batch had; ``known`` has all of both."""
+    # All files so far are small on disk, but too large in memory to send to every task.
+    earlier = known.where(F.col("batch") < batch_id).hint("merge")
+    return known.where(F.col("batch") == batch_id).join(earlier, "file_path", "left_semi").select("file_path")
+
+
 def unseen_files(batch: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
     """The batch's lines of sensor files that no earlier batch had, which it notes."""
     log = f"{output_dir.rstrip('/')}/files"
     write_batch(batch.select("file_path").distinct(), log, batch_id)
     known = read_batches(batch.sparkSession, log, StructType([SCHEMAS["sensor_lines"]["file_path"]]))
-    earlier = known.where(F.col("batch") < batch_id)
-    again = known.where(F.col("batch") == batch_id).join(earlier, "file_path", "left_semi").select("file_path")
+    again = repeated_files(known, batch_id)
     found = again.limit(ingest.LISTED_FILES + 1).collect()
     if not found:
         return batch

@@ -38,3 +38,10 @@ def test_every_file_counts_once_over_restarts(spark, tmp_path, start):
     else:
         want = features.daily_sensor_avg(ingest.sensor_readings(classified))
         assert sorted(sensor_stream.current_daily_means(spark, output).collect()) == sorted(want.collect())
+
+
+def test_the_list_of_earlier_files_is_not_sent_to_every_task(spark):
+    known = spark.createDataFrame([("a", 0), ("b", 0), ("b", 1), ("c", 1)], "file_path string, batch long")
+    again = sensor_stream.repeated_files(known, 1)
+    assert [r.file_path for r in again.collect()] == ["b"]
+    assert "Broadcast" not in again._jdf.queryExecution().executedPlan().toString()
