@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -52,6 +53,17 @@ class TunedModel:
     best_min_rows: int
 
 
+class ParallelPipeline(Pipeline):
+    """A pipeline that can be fitted in several threads of a ``CrossValidator``.
+
+    These share one set of Spark's local properties, where one thread could clear the
+    query id that another is about to read. Each fit therefore begins with a copy.
+    """
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        return inheritable_thread_target(dataset.sparkSession)(super()._fit)(dataset)
+
+
 def cross_validate(
     train: DataFrame,
     pipeline: Estimator,
@@ -100,7 +112,7 @@ def tune(
     with the model.
     """
     dt = tree(weight_col, seed)
-    pipeline = Pipeline(stages=[*prepare, assembler(features), dt])
+    pipeline = ParallelPipeline(stages=[*prepare, assembler(features), dt])
     grid = (
         ParamGridBuilder()
         .addGrid(dt.maxDepth, list(max_depths))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
@@ -115,7 +115,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = {"decision_tree": (tree, run.read("cv_grid").where("is_best").first()["mean_f1"])}
     try:
         for name, classifier in classifiers().items():
-            pipeline = Pipeline(stages=[model.assembler(), classifier])
+            pipeline = model.ParallelPipeline(stages=[model.assembler(), classifier])
             found = model.cross_validate(rows.where("split = 'train'"), pipeline, [{}])
             fitted[name] = (found.bestModel, float(found.avgMetrics[0]))
         best = max(fitted, key=lambda name: fitted[name][1])

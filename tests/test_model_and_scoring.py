@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
+import time
 
 import pytest
+from pyspark.ml import Transformer
 from pyspark.sql import functions as F
 
 from fleetcast.config import FEATURES, KEY
@@ -150,3 +152,23 @@ def test_a_failed_training_run_leaves_the_last_model(spark, monkeypatch):
     analysis.train_and_evaluate(spark, d)
     assert analysis.ensure_model(spark, d)[1].root != results.root
     assert held.count() >= 1 and before.count() == 2
+
+
+def test_parallel_fits_keep_their_own_local_properties(spark):
+    kept = []
+
+    class Noting(Transformer):
+        """Sets a local property and looks whether it stays while other fits run."""
+
+        def _transform(self, dataset):
+            mine = str(random.random())
+            spark.sparkContext.setLocalProperty("mine", mine)
+            time.sleep(0.2)
+            kept.append(spark.sparkContext.getLocalProperty("mine") == mine)
+            return dataset
+
+    rows = [(*[float(i + k) for k in range(len(FEATURES))], float(i % 2), i // 2 % 2) for i in range(40)]
+    train = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES) + ", label double, fold int")
+    pipeline = model.ParallelPipeline(stages=[Noting(), model.assembler(), model.tree(None)])
+    model.cross_validate(train, pipeline, [{}, {}, {}], num_folds=2)
+    assert len(kept) == 13 and all(kept)
