@@ -87,6 +87,25 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, group):
         assert {j for s in row.spans for j in range(s.start, s.end)} == gone
 
 
+def test_comparing_a_large_group_of_phrases_takes_little_memory():
+    draw, length = random.Random(9), 400
+    core = draw.randbytes(100)
+    texts = [draw.randbytes(200) + core + draw.randbytes(200) for _ in range(1000)]
+    texts += [b"x" + texts[3][1:450] + b"y" * 50, texts[5]]
+    rows = [{"doc": i, "key": -i, "first": 7, "settled": i == 1001, "split": True, "bytes": t} for i, t in enumerate(texts)]
+    members = pa.array(rows)
+    tracemalloc.start()
+    try:
+        runs, lone, known = repeated_passages.compare_windows(members, length)
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+    found = {(r["doc"], r["key"], r["first"], r["last"]) for r in runs.to_pylist()}
+    assert found == {(3, -3, 8, 58), (1000, -1000, 8, 58), (5, -5, 7, 108)}
+    # Each text has 101 windows; 50 are in texts 3 and 1000, 101 in 5 and 1001.
+    assert (lone.num_rows, known.num_rows) == (1002 * 101 - 2 * 50 - 2 * 101, 50 + 101)
+
+
 def test_packed_pieces_restore_the_token_stream(spark):
     import numpy as np
     from tokenizers import Tokenizer
